@@ -1,0 +1,22 @@
+"""Reference SQL for the jobs whose result plain SQL can state.
+
+Each ``<job>.sql`` file in this folder is DuckDB SQL over the raw store tables,
+registered as views under their table names.  Tests run it beside the Spark job and
+compare the results; it is a second, independent statement of what the job returns.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL text, for every ``.sql`` file beside this module."""
+    out = {}
+    for name in sorted(os.listdir(_HERE)):
+        if name.endswith(".sql"):
+            with open(os.path.join(_HERE, name), encoding="utf-8") as fh:
+                out[name[:-4]] = fh.read()
+    return out
