@@ -331,3 +331,127 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue report totals against all completed lines."""
     return quality.revenue_reconciliation(_tables(spark, data_dir))
+
+
+# Loads, publishing and exports ---------------------------------------------------------
+# These jobs write under a fresh folder of the session's shared folder and return
+# what they wrote.
+
+def _control(spark: SparkSession, data_dir: str, log_path: str):
+    from storeflow import model
+    from storeflow.plans.incremental import ControlTable
+    from storeflow.sources.tables import read_table
+    return ControlTable(spark, log_path, seed=read_table(spark, data_dir, model.ETL_CONTROL))
+
+
+def ingest_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed store tables written from the raw ones, with per-table row and bad-date counts."""
+    from storeflow.session import fresh_output_dir
+    from storeflow.sources.ingest import ingest_store_tables as ingest
+    return ingest(spark, data_dir, fresh_output_dir(spark, "ingest"))
+
+
+def dedupe_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order and line feeds written with each key once."""
+    from storeflow.plans.feed import dedupe_order_feed as dedupe
+    from storeflow.session import fresh_output_dir
+    return dedupe(spark, _tables(spark, data_dir), fresh_output_dir(spark, "feeds"))
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten KPI reports written as tables, with their row counts."""
+    from storeflow.plans.publish import publish_reports as publish
+    from storeflow.session import fresh_output_dir
+    return publish(spark, _tables(spark, data_dir), fresh_output_dir(spark, "reports"))
+
+
+def register_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged tables and KPI reports registered as SQL views."""
+    from storeflow.plans.publish import register_report_views as register
+    return register(spark, _tables(spark, data_dir))
+
+
+def export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two API answers written as JSON Lines, with the written records."""
+    from storeflow.plans.publish import export_report_json as export
+    from storeflow.session import fresh_output_dir
+    return export(spark, _tables(spark, data_dir), fresh_output_dir(spark, "api"))
+
+
+def extract_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders dated after the order-sync process's high-water mark."""
+    from storeflow.plans.incremental import extract_new_orders as extract
+    from storeflow.session import fresh_output_dir
+    mark = _control(spark, data_dir, fresh_output_dir(spark, "control")).read_mark("sync_orders")
+    return extract(_tables(spark, data_dir).orders, mark)
+
+
+def incremental_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One high-water-mark load run of new orders."""
+    from storeflow.plans.incremental import incremental_order_load as load
+    from storeflow.session import fresh_output_dir
+    run_dir = fresh_output_dir(spark, "order_load")
+    control = _control(spark, data_dir, f"{run_dir}/control")
+    return load(spark, _tables(spark, data_dir).orders, control, f"{run_dir}/orders")
+
+
+def upsert_process_mark(spark: SparkSession, data_dir: str, process: str = "sync_orders",
+                        mark: str = "2026-06-30") -> DataFrame:
+    """The control table after inserting or replacing one process's mark."""
+    from storeflow.session import fresh_output_dir
+    control = _control(spark, data_dir, fresh_output_dir(spark, "control"))
+    control.upsert_mark(process, mark)
+    return control.table()
+
+
+# Streaming ----------------------------------------------------------------------------
+# Each job streams the table's files in ``data_dir`` through to the end of the
+# available input (``availableNow``) and returns what its sink holds.
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    from storeflow.session import fresh_output_dir
+    run_dir = fresh_output_dir(spark, purpose)
+    return f"{run_dir}/sink", f"{run_dir}/checkpoint"
+
+
+def stream_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order store loaded from the order file stream."""
+    from storeflow import model
+    from storeflow.streaming import orders as so
+    sink, ckpt = _stream_dirs(spark, "stream_orders")
+    src = so.file_stream(spark, data_dir, model.ORDERS, f"{model.ORDERS}*.parquet")
+    so.run_until_caught_up(so.stream_new_orders(src, sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged reviews stored from the review file stream."""
+    from storeflow import model
+    from storeflow.streaming import orders as so
+    sink, ckpt = _stream_dirs(spark, "stream_reviews")
+    src = so.file_stream(spark, data_dir, model.REVIEWS, f"{model.REVIEWS}*.parquet")
+    so.run_until_caught_up(so.stream_stage_reviews(src, sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running distinct-order counts per day and status from the order stream."""
+    from storeflow import model
+    from storeflow.streaming import orders as so
+    sink, ckpt = _stream_dirs(spark, "stream_status_counts")
+    src = so.file_stream(spark, data_dir, model.ORDERS, f"{model.ORDERS}*.parquet")
+    so.run_until_caught_up(so.stream_daily_status_counts(src, sink, ckpt))
+    return so.latest_counts(spark, sink)
+
+
+def stream_monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly category revenue kept current from the order and line streams."""
+    from storeflow import model
+    from storeflow.streaming import orders as so
+    from storeflow.streaming import revenue as sr
+    sink, ckpt = _stream_dirs(spark, "stream_revenue")
+    orders = so.file_stream(spark, data_dir, model.ORDERS, f"{model.ORDERS}*.parquet")
+    lines = so.file_stream(spark, data_dir, model.ORDER_ITEMS, f"{model.ORDER_ITEMS}*.parquet")
+    query = sr.stream_monthly_category_revenue(orders, lines, _tables(spark, data_dir).products, sink, ckpt)
+    so.run_until_caught_up(query)
+    return sr.current_report(spark, sink)
