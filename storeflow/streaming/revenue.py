@@ -1,143 +1,59 @@
 """The monthly category revenue report, kept current while orders and lines arrive as streams.
 
 A line may arrive before or after its order, and orders may be dated long before
-earlier arrivals, so neither a watermark nor a stream-stream join (which needs
-append mode and watermarks before an aggregation) fits.  Instead both streams are
-keyed by order_id and met in one stateful operator (``applyInPandasWithState``):
-
-* the state of an order holds its status and date once seen, the ids of lines
-  already counted, and lines that arrived before their order;
-* when a completed order and its lines have both arrived, each line's net revenue is
-  emitted once, tagged with the order's month; re-sent copies are ignored.
-
-State is partitioned by order_id, so it spreads evenly and survives restarts in the
-checkpoint.  Each micro-batch's contributions are joined to the catalogue, summed per
-(month, category) and written to the epoch's own folder; the report is the sum over
-epochs, which is additive and therefore exact.
+earlier arrivals, so no event-time watermark is used and no row is dropped for
+lateness.  The plan is built from Spark's own stateful streaming operators:
+
+* each stream is deduplicated on its key (re-sent copies are identical), orders
+  after keeping only completed ones;
+* a stream-stream inner join on order_id matches each line with its order whichever
+  arrives first; both sides' state is partitioned by order_id and kept in the
+  checkpoint, so it survives restarts;
+* every micro-batch's newly matched lines are joined to the catalogue, summed per
+  (month, category) and written to the epoch's own folder (a retried epoch rewrites
+  its folder).  The report is the sum over epochs, which is additive and exact.
+
+The join keeps state for every order and line, which is what "no late row dropped"
+costs; it grows with the number of distinct keys, not with re-sends.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storeflow.functions.dates import month_of, parse_date
 from storeflow.functions.money import line_net
 from storeflow.model import DEFAULT_RULES, Rules
 from storeflow.operators import sales
 
-EVENT_COLUMNS = ["order_id", "kind", "month", "is_completed", "order_item_id", "product_id",
-                 "net", "net_missing"]
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("has_order", T.BooleanType()),
-    T.StructField("completed", T.BooleanType()),
-    T.StructField("month", T.StringType()),
-    T.StructField("counted_ids", T.ArrayType(T.LongType())),
-    T.StructField("pending_ids", T.ArrayType(T.LongType())),
-    T.StructField("pending_products", T.ArrayType(T.LongType())),
-    T.StructField("pending_nets", T.ArrayType(T.DoubleType())),
-])
-
-# The per-order state function runs in Python workers, which need not have this
-# package installed; ship this module's functions to them by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CONTRIBUTION_SCHEMA = T.StructType([
-    T.StructField("month", T.StringType()),
-    T.StructField("product_id", T.LongType()),
-    T.StructField("net", T.DoubleType()),
-    T.StructField("net_missing", T.BooleanType()),
-])
-
-
-def order_events(orders: DataFrame, order_items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Orders and lines of the two streams as one stream of events keyed by order_id."""
-    o = orders.where(F.col("order_id").isNotNull()).select(
-        "order_id", F.lit("o").alias("kind"),
-        month_of(parse_date("order_date")).alias("month"),
-        sales.is_completed(rules).alias("is_completed"),
-        F.lit(None).cast("long").alias("order_item_id"), F.lit(None).cast("long").alias("product_id"),
-        F.lit(None).cast("double").alias("net"), F.lit(None).cast("boolean").alias("net_missing"))
-    net = line_net()
-    li = order_items.where(F.col("order_id").isNotNull()).select(
-        "order_id", F.lit("l").alias("kind"), F.lit(None).cast("string").alias("month"),
-        F.lit(None).cast("boolean").alias("is_completed"),
-        "order_item_id", "product_id", F.coalesce(net, F.lit(0.0)).alias("net"),
-        net.isNull().alias("net_missing"))
-    return o.unionByName(li)
-
-
-def _match_order_lines(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: remember the order, hold early lines, emit each completed line once."""
-    if state.exists:
-        has_order, completed, month, counted, p_ids, p_prods, p_nets = state.get
-        counted, p_ids, p_prods, p_nets = list(counted), list(p_ids), list(p_prods), list(p_nets)
-    else:
-        has_order, completed, month, counted, p_ids, p_prods, p_nets = False, False, None, [], [], [], []
-    seen = set(counted) | set(p_ids)
-    for pdf in batches:
-        orders = pdf[pdf["kind"] == "o"]
-        if not has_order and len(orders):
-            first = orders.iloc[0]
-            has_order, completed = True, bool(first["is_completed"])
-            month = None if pd.isna(first["month"]) else first["month"]
-        lines = pdf[pdf["kind"] == "l"]
-        for item_id, product_id, net, missing in zip(
-                lines["order_item_id"], lines["product_id"], lines["net"], lines["net_missing"]):
-            if item_id in seen:
-                continue
-            seen.add(item_id)
-            p_ids.append(int(item_id))
-            p_prods.append(None if pd.isna(product_id) else int(product_id))
-            p_nets.append(None if bool(missing) else float(net))
-    out = None
-    if has_order:
-        if completed and p_ids:
-            out = pd.DataFrame({
-                "month": [month] * len(p_ids),
-                "product_id": pd.array(p_prods, dtype="Int64"),
-                "net": [0.0 if n is None else n for n in p_nets],
-                "net_missing": [n is None for n in p_nets],
-            })
-            counted.extend(p_ids)
-        # Lines of orders that are not completed never count; only completed orders
-        # keep line ids, to recognise re-sent copies.
-        p_ids, p_prods, p_nets = [], [], []
-    state.update((has_order, completed, month, counted if completed else [], p_ids, p_prods, p_nets))
-    if out is not None:
-        yield out
-
 
-def line_contributions(events: DataFrame) -> DataFrame:
-    """Net revenue of each completed line, emitted once when both it and its order are known."""
-    return events.groupBy("order_id").applyInPandasWithState(
-        _match_order_lines, CONTRIBUTION_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+def completed_line_stream(orders: DataFrame, order_items: DataFrame,
+                          rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each completed line once, with its order's month, as soon as both have arrived."""
+    o = orders.where(sales.is_completed(rules)).select(
+        "order_id", month_of(parse_date("order_date")).alias("month")
+    ).dropDuplicates(["order_id"])
+    li = order_items.select(
+        "order_item_id", "order_id", "product_id", line_net().alias("net")
+    ).dropDuplicates(["order_item_id"])
+    return li.join(o, "order_id", "inner")
 
 
 def stream_monthly_category_revenue(orders: DataFrame, order_items: DataFrame, products: DataFrame,
                                     sink_path: str, checkpoint: str, available_now: bool = True,
                                     rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Maintain per-epoch (month, category) revenue deltas from the order and line streams."""
-    contributions = line_contributions(order_events(orders, order_items, rules))
+    matched = completed_line_stream(orders, order_items, rules)
     categories = sales.product_dimension(products, ("category_clean",), rules)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         lines = sales.join_dimension(batch, categories, "product_id")
-        net = F.when(~F.col("net_missing"), F.col("net"))
-        delta = lines.groupBy("month", "category_clean").agg(F.sum(net).alias("revenue"))
+        delta = lines.groupBy("month", "category_clean").agg(F.sum("net").alias("revenue"))
         delta.write.mode("overwrite").parquet(f"{sink_path}/epoch={epoch_id}")
 
-    writer = contributions.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = matched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
