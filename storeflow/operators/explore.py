@@ -18,6 +18,7 @@ from storeflow.operators import sales
 from storeflow.operators.reports import aov_by_country
 from storeflow.operators.staging import stage_products
 from storeflow.sources.tables import StoreTables
+from storeflow.functions.rows import attach_row
 
 IQR_K = 1.5
 
@@ -77,7 +78,7 @@ def category_price_box_stats(t: StoreTables, rules: Rules = DEFAULT_RULES) -> Da
 
 def iqr_outliers(df: DataFrame, col: str, fences: DataFrame) -> DataFrame:
     """Rows of ``df`` strictly outside a one-row frame of ``lower_fence, upper_fence``."""
-    joined = df.crossJoin(F.broadcast(fences.select("lower_fence", "upper_fence")))
+    joined = attach_row(df, fences.select("lower_fence", "upper_fence"))
     return joined.where((F.col(col) < F.col("lower_fence")) | (F.col(col) > F.col("upper_fence"))) \
         .drop("lower_fence", "upper_fence")
 

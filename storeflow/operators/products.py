@@ -15,6 +15,7 @@ from storeflow.model import DEFAULT_RULES, Rules
 from storeflow.operators import sales
 from storeflow.operators.reports import product_rating_sales
 from storeflow.sources.tables import StoreTables
+from storeflow.functions.rows import attach_row
 
 
 def _completed_product_lines(t: StoreTables, rules: Rules, order_columns=(),
@@ -124,7 +125,7 @@ def market_basket_pairs(t: StoreTables, min_orders: int = 3, rules: Rules = DEFA
         .where(F.col("orders") >= min_orders)
     ca = frequent.select(F.col("product_id").alias("product_a"), F.col("item_orders").alias("orders_a"))
     cb = frequent.select(F.col("product_id").alias("product_b"), F.col("item_orders").alias("orders_b"))
-    out = counted.join(ca, "product_a").join(cb, "product_b").crossJoin(F.broadcast(n_baskets))
+    out = attach_row(counted.join(ca, "product_a").join(cb, "product_b"), n_baskets)
     n = F.col("n_baskets").cast("double")
     return out.select(
         "product_a", "product_b", "orders",

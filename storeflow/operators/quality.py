@@ -21,6 +21,7 @@ from storeflow.operators.reports import (
     ltv_by_channel, monthly_category_revenue, product_revenue_margin, seasonality)
 from storeflow.operators.staging import rating_valid
 from storeflow.sources.tables import StoreTables
+from storeflow.functions.rows import attach_row
 
 
 def _once(t: StoreTables, table: str, columns: list[str]) -> DataFrame:
@@ -121,6 +122,6 @@ def revenue_reconciliation(t: StoreTables, rules: Rules = DEFAULT_RULES) -> Data
     totals = reduce(DataFrame.unionByName, [
         df.agg(F.sum("revenue").alias("report_total")).select(F.lit(name).alias("report"), "report_total")
         for name, df in reports.items()])
-    out = totals.crossJoin(F.broadcast(base))
+    out = attach_row(totals, base)
     return out.select("report", "report_total", "base_total",
                       (F.col("base_total") - F.col("report_total")).alias("gap"))
