@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.operators import (
     api, approx, campaigns, customers, explore, products, quality, reports, staging, trends)
+from storeflow.session import shared_dir
 from storeflow.sources.tables import load_store_tables
 
 
 def _tables(spark: SparkSession, data_dir: str):
+    # Some jobs cut lineage with checkpoint(); make sure the shared folder is known.
+    shared_dir(spark)
     return load_store_tables(spark, data_dir)
 
 
@@ -455,3 +458,17 @@ def stream_monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataF
     query = sr.stream_monthly_category_revenue(orders, lines, _tables(spark, data_dir).products, sink, ckpt)
     so.run_until_caught_up(query)
     return sr.current_report(spark, sink)
+
+
+# Models ---------------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four k-means behaviour segments of buyers from recency, frequency and spend."""
+    from storeflow.operators.segments import customer_segments_kmeans as segments
+    return segments(_tables(spark, data_dir))
+
+
+def repeat_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's score of ordering again after 2025-12-31, learned from earlier data."""
+    from storeflow.operators.propensity import repeat_purchase_propensity as propensity
+    return propensity(_tables(spark, data_dir))
