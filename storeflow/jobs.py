@@ -472,3 +472,9 @@ def repeat_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's score of ordering again after 2025-12-31, learned from earlier data."""
     from storeflow.operators.propensity import repeat_purchase_propensity as propensity
     return propensity(_tables(spark, data_dir))
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed units per clean category forecast for the three months after the data ends."""
+    from storeflow.operators.forecast import category_demand_forecast as demand
+    return demand(_tables(spark, data_dir))
