@@ -478,3 +478,9 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed units per clean category forecast for the three months after the data ends."""
     from storeflow.operators.forecast import category_demand_forecast as demand
     return demand(_tables(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five active products each reviewer has not reviewed yet, ranked by an ALS model."""
+    from storeflow.operators.recommend import product_recommendations as recommend
+    return recommend(_tables(spark, data_dir))
