@@ -178,6 +178,11 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_scores(_tables(spark, data_dir))
 
 
+def customer_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat buyers flagged when overdue against their own median repurchase gap."""
+    return customers.customer_churn_flags(_tables(spark, data_dir))
+
+
 def repurchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between consecutive orders per acquisition channel."""
     return customers.repurchase_interval(_tables(spark, data_dir))

@@ -21,7 +21,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["monthly_category_revenue", "campaign_roi", "rfm_scores",
-                                  "order_value_outliers", "customer_360", "revenue_cube"])
+                                  "order_value_outliers", "customer_360", "revenue_cube",
+                                  "customer_churn_flags"])
 def test_matches_reference_sql_on_odd_rows(spark, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     import os
