@@ -442,6 +442,17 @@ def stream_stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+def stream_review_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly review figures and mean valid rating per product from the review stream."""
+    from storeflow import model
+    from storeflow.streaming import orders as so
+    from storeflow.streaming import reviews as sv
+    sink, ckpt = _stream_dirs(spark, "stream_rating_trend")
+    src = so.file_stream(spark, data_dir, model.REVIEWS, f"{model.REVIEWS}*.parquet")
+    so.run_until_caught_up(sv.stream_review_rating_trend(src, sink, ckpt))
+    return sv.current_trend(spark, sink)
+
+
 def stream_daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct-order counts per day and status from the order stream."""
     from storeflow import model

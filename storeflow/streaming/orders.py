@@ -66,7 +66,8 @@ def stream_stage_reviews(reviews: DataFrame, sink_path: str, checkpoint: str,
     return writer.start()
 
 
-def _epoch_writer(sink_path: str):
+def epoch_writer(sink_path: str):
+    """``foreachBatch`` function writing each micro-batch to its own ``epoch=<id>`` folder."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink_path}/epoch={epoch_id}")
     return write
@@ -83,7 +84,7 @@ def stream_daily_status_counts(orders: DataFrame, sink_path: str, checkpoint: st
     typed = orders.select("order_id", parse_date("order_date").alias("order_date"), "status")
     counts = typed.dropDuplicates(["order_id"]).groupBy("order_date", "status").agg(
         F.count("*").alias("orders"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(sink_path)) \
+    writer = counts.writeStream.outputMode("update").foreachBatch(epoch_writer(sink_path)) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -10,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from storeflow import jobs, model
-from storeflow.operators import sales, staging
+from storeflow.operators import reference_sql, sales, staging
 from storeflow.sources.tables import load_store_tables
 from storeflow.streaming import orders as so
 from storeflow.streaming import revenue as sr
+from storeflow.streaming import reviews as sv
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, duckdb_rows
 
 
 def _drop(landing: str, data_dir: str, table: str, part: int, parts: int, name: str) -> None:
@@ -93,3 +94,16 @@ def test_monthly_revenue_with_lines_before_orders(spark, sf001, run_dir):
         so.run_until_caught_up(sr.stream_monthly_category_revenue(orders, lines, products, sink, ckpt))
     got = _rows(sr.current_report(spark, sink))
     assert_same_rows(got, _rows(jobs.monthly_category_revenue(spark, sf001)))
+
+
+def test_rating_trend_survives_restarts(spark, sf001, run_dir):
+    """Reviews arrive in three drops, each read by a fresh query on the same checkpoint."""
+    landing, sink, ckpt = (os.path.join(run_dir, p) for p in ("in", "sink", "ckpt"))
+    os.makedirs(landing)
+    for part in range(3):
+        _drop(landing, sf001, model.REVIEWS, part, 3, str(part))
+        src = so.file_stream(spark, landing, model.REVIEWS, "reviews*.parquet")
+        so.run_until_caught_up(sv.stream_review_rating_trend(src, sink, ckpt))
+    # DuckDB states the same figures over the whole table.
+    want = duckdb_rows(sf001, reference_sql()["stream_review_rating_trend"])
+    assert_same_rows(_rows(sv.current_trend(spark, sink)), want)
