@@ -103,14 +103,28 @@ def top_products_per_category(t: StoreTables, n: int = 5, rules: Rules = DEFAULT
                          "revenue")
 
 
-def market_basket_pairs(t: StoreTables, min_orders: int = 3, rules: Rules = DEFAULT_RULES) -> DataFrame:
+# A basket with more frequent products than this may be kept out of the pairing
+# self-join (see ``market_basket_pairs``); smaller baskets pair within themselves.
+HOT_BASKET_PRODUCTS = 1000
+
+
+def market_basket_pairs(t: StoreTables, min_orders: int = 3,
+                        hot_basket_products: int = HOT_BASKET_PRODUCTS,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Product pairs bought together in completed orders, with support, confidence and lift.
 
     Baskets are the sets of known products of completed orders.  Only products found in
     at least ``min_orders`` baskets can form a frequent pair, so rarer products are
     dropped before pairs are formed.  Pairs are formed inside each basket by a self-join
-    on order_id, which is co-partitioned; a very large basket is a skewed join key and
-    is split across tasks by adaptive skew-join handling.
+    on order_id, which is co-partitioned.
+
+    A single basket holding a large share of all lines would make that self-join
+    quadratic in its size, so the ``min_orders - 1`` largest baskets with more than
+    ``hot_basket_products`` frequent products are never paired within themselves.
+    Instead each product carries a bit mask of the hot baskets it is in, and a pair's
+    count gains the number of hot baskets the two masks share.  This stays exact: a
+    pair found only in hot baskets is in fewer than ``min_orders`` baskets, so every
+    reported pair also occurs in an ordinary basket and is found by the self-join.
     """
     lines = _completed_product_lines(t, rules, (), ())
     baskets = lines.select("order_id", "product_id").distinct()
@@ -118,11 +132,30 @@ def market_basket_pairs(t: StoreTables, min_orders: int = 3, rules: Rules = DEFA
     item_counts = baskets.groupBy("product_id").agg(F.count("*").alias("item_orders"))
     frequent = item_counts.where(F.col("item_orders") >= min_orders)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+
+    # At most min_orders - 1 rows (a top-k of the basket sizes), so broadcasting is bounded.
+    n_hot = max(min_orders - 1, 0)
+    sizes = kept.groupBy("order_id").agg(F.count("*").alias("size"))
+    hot = sizes.where(F.col("size") > hot_basket_products) \
+        .orderBy(F.desc("size"), "order_id").limit(n_hot)
+    hot = hot.select("order_id", (F.row_number().over(Window.orderBy(F.desc("size"), "order_id")) - 1)
+                     .alias("bit"))
+    marked = kept.join(F.broadcast(hot), "order_id", "left")
+    ordinary = marked.where(F.col("bit").isNull()).select("order_id", "product_id")
+    masks = marked.where(F.col("bit").isNotNull()).groupBy("product_id").agg(
+        F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), bit)")).alias("mask"))
+
+    a = ordinary.select("order_id", F.col("product_id").alias("product_a"))
+    b = ordinary.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    counted = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders")) \
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("ordinary_orders"))
+    ma = masks.select(F.col("product_id").alias("product_a"), F.col("mask").alias("mask_a"))
+    mb = masks.select(F.col("product_id").alias("product_b"), F.col("mask").alias("mask_b"))
+    shared = F.coalesce(F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))), F.lit(0))
+    counted = counted.join(ma, "product_a", "left").join(mb, "product_b", "left") \
+        .select("product_a", "product_b", (F.col("ordinary_orders") + shared).cast("long").alias("orders")) \
         .where(F.col("orders") >= min_orders)
+
     ca = frequent.select(F.col("product_id").alias("product_a"), F.col("item_orders").alias("orders_a"))
     cb = frequent.select(F.col("product_id").alias("product_b"), F.col("item_orders").alias("orders_b"))
     out = attach_row(counted.join(ca, "product_a").join(cb, "product_b"), n_baskets)

@@ -1,0 +1,77 @@
+"""Market basket pairs against a brute-force count over small, hand-made baskets."""
+
+from __future__ import annotations
+
+from itertools import combinations
+
+import pytest
+
+from storeflow import model
+from storeflow.operators.products import market_basket_pairs
+from storeflow.sources.tables import StoreTables
+
+from conftest import assert_same_rows
+
+# Made-up orders: (order_id, status, product ids of its lines).  Order 100 is a hot
+# basket with most of the catalogue; 105 repeats a product and names an unknown one
+# (99); 104 is cancelled; 106 is sent twice; 110 has a line without a product.
+ORDERS = [
+    (100, "Completado", [1, 2, 3, 4, 5, 6, 7]),
+    (101, "Completado", [1, 2, 3]),
+    (102, "Completado", [1, 2]),
+    (103, "Completado", [2, 3, 4]),
+    (104, "Cancelado", [1, 2, 3]),
+    (105, "Completado", [1, 1, 2, 3, 5, 99]),
+    (106, "Completado", [4, 5]),
+    (106, "Completado", [4, 5]),
+    (107, "Completado", [5, 6, 4]),
+    (108, "Completado", [1, 3]),
+    (109, "Completado", [6, 7, 1]),
+    (110, "Completado", [None, 7]),
+    (111, "Completado", [99]),
+]
+
+
+def _tables(spark) -> StoreTables:
+    empty = {name: spark.createDataFrame([], model.RAW_SCHEMAS[name]) for name in model.STORE_TABLES}
+    products = spark.createDataFrame(
+        [(p, f"p{p}", "hogar", 1.0, 2.0, 1) for p in range(1, 9)], model.RAW_SCHEMAS[model.PRODUCTS])
+    orders = spark.createDataFrame(
+        [(o, 1, "2025-01-01", status, "card", 0.0, None) for o, status, _ in ORDERS],
+        model.RAW_SCHEMAS[model.ORDERS])
+    lines = []
+    for o, _, items in ORDERS:
+        for i, p in enumerate(items):
+            line_id = o * 100 + i
+            lines.append((line_id, o, p, 1, 2.0, 0.0))
+    items = spark.createDataFrame(lines, model.RAW_SCHEMAS[model.ORDER_ITEMS])
+    return StoreTables(customers=empty[model.CUSTOMERS], products=products,
+                       campaigns=empty[model.CAMPAIGNS], orders=orders, order_items=items,
+                       reviews=empty[model.REVIEWS])
+
+
+def _brute_force(min_orders: int) -> list[tuple]:
+    known = set(range(1, 9))
+    baskets = {}
+    for o, status, items in ORDERS:
+        if status == "Completado":
+            basket = {p for p in items if p in known}
+            if basket:
+                baskets[o] = basket
+    n = len(baskets)
+    item = {p: sum(p in b for b in baskets.values()) for p in known}
+    pair = {}
+    for b in baskets.values():
+        for a, c in combinations(sorted(b), 2):
+            pair[(a, c)] = pair.get((a, c), 0) + 1
+    return [(a, c, k, k / n, k / item[a], k / item[c], k * n / (item[a] * item[c]))
+            for (a, c), k in pair.items() if k >= min_orders]
+
+
+@pytest.mark.parametrize("hot_basket_products", [1000, 2, 0])
+@pytest.mark.parametrize("min_orders", [1, 2, 3])
+def test_pairs_match_brute_force(spark, hot_basket_products, min_orders):
+    got = market_basket_pairs(_tables(spark), min_orders, hot_basket_products).collect()
+    want = _brute_force(min_orders)
+    assert want
+    assert_same_rows([tuple(r) for r in got], want)
