@@ -179,16 +179,34 @@ def rating_distribution(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFra
         F.avg(F.when(valid, r)).alias("avg_valid"))
 
 
-def _average_rank(df: DataFrame, col: str, out: str) -> DataFrame:
+# Value ranges the rank histogram is cut into, so its running count is spread over tasks.
+RANK_RANGES = 64
+
+
+def _average_rank(df: DataFrame, col: str, out: str, ranges: int = RANK_RANGES) -> DataFrame:
     """Adds the 1-based average rank of ``col`` (ties share the mean rank).
 
-    Ranks come from a histogram of distinct values; its running count is one small
-    window over at most one row per distinct value (here: per catalogue product).
+    Ranks come from a histogram of distinct values.  The histogram is cut into value
+    ranges at approximate quantiles (equal values always fall in one range); each range
+    runs its own window, offset by the counts of all lower ranges, so no single task
+    sorts the whole histogram.
     """
     hist = df.groupBy(col).agg(F.count("*").alias("_cnt"))
-    w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_below", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    hist = hist.select(col, (F.col("_below") + (F.col("_cnt") + 1) / 2.0).alias(out))
+    if ranges > 1:
+        probs = [i / ranges for i in range(1, ranges)]
+        cuts = hist.agg(F.array_distinct(F.percentile_approx(col, probs, 10_000)).alias("_cuts"))
+        hist = attach_row(hist, cuts).select(
+            col, "_cnt", F.size(F.filter("_cuts", lambda c: c < F.col(col))).alias("_r"))
+    else:
+        hist = hist.withColumn("_r", F.lit(0))
+    # One row per range (at most ``ranges``), so the offsets are a small broadcast.
+    totals = hist.groupBy("_r").agg(F.sum("_cnt").alias("_tot"))
+    lower = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_r", F.coalesce(F.sum("_tot").over(lower), F.lit(0)).alias("_off"))
+    hist = hist.join(F.broadcast(offsets), "_r")
+    w = Window.partitionBy("_r").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_off") + F.coalesce(F.sum("_cnt").over(w), F.lit(0))
+    hist = hist.select(col, (below + (F.col("_cnt") + 1) / 2.0).alias(out))
     return df.join(hist, col)
 
 

@@ -1,4 +1,4 @@
-"""Market basket pairs against a brute-force count over small, hand-made baskets."""
+"""Product analytics against brute force: basket pairs over hand-made baskets, average ranks."""
 
 from __future__ import annotations
 
@@ -75,3 +75,16 @@ def test_pairs_match_brute_force(spark, hot_basket_products, min_orders):
     want = _brute_force(min_orders)
     assert want
     assert_same_rows([tuple(r) for r in got], want)
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 64])
+def test_average_rank_matches_pandas(spark, ranges):
+    import pandas as pd
+
+    from storeflow.operators.products import _average_rank
+
+    values = [5.0, 1.0, 3.0, 3.0, 2.5, 9.0, 9.0, 9.0, -4.0, 0.0, 3.0, 7.5, 1.0, 2.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
+    got = {r["id"]: r["rk"] for r in _average_rank(df, "v", "rk", ranges).collect()}
+    want = pd.Series(values).rank(method="average")
+    assert got == {i: want[i] for i in range(len(values))}
