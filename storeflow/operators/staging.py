@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions.dates import parse_date
+from storeflow.functions.ranking import BIG_CELL, PIECES, group_row_number
 from storeflow.functions.text import clean_with_aliases
 from storeflow.model import DEFAULT_RULES, Rules
 
@@ -20,19 +21,28 @@ def normalize_category(col: Column | str, rules: Rules = DEFAULT_RULES) -> Colum
     return clean_with_aliases(col, rules.category_aliases)
 
 
-def email_rank(email: str = "email", signup_date: str = "signup_date",
-               customer_id: str = "customer_id") -> Column:
-    """Position of an account among the accounts with the same email text.
+def with_email_rank(customers: DataFrame, out: str = "email_rank", email: str = "email",
+                    signup_date: str = "signup_date", customer_id: str = "customer_id",
+                    big_cell: int = BIG_CELL, pieces: int = PIECES) -> DataFrame:
+    """Adds the position of each account among the accounts with the same email text.
 
     Emails are compared exactly.  Accounts are ordered by signup date (NULL first),
-    ties by customer id.  A NULL email ranks 1 on its own: the window key then
-    includes the customer id, which also spreads NULL emails over all partitions
-    instead of piling them into one.
+    ties by customer id.  A NULL email ranks 1 on its own: its group key then holds
+    the customer id.  One email may be shared by a large share of all accounts (a
+    placeholder address), so the numbering runs per email and signup day, and a large
+    day is split further by customer id (see ``group_row_number``).
     """
-    key_extra = F.when(F.col(email).isNull(), F.col(customer_id))
-    w = Window.partitionBy(F.col(email), key_extra).orderBy(
-        F.col(signup_date).asc_nulls_first(), F.col(customer_id).asc())
-    return F.row_number().over(w)
+    null_email = F.col(email).isNull()
+    keyed = customers.withColumns({
+        "_e_null": null_email,
+        "_e": F.coalesce(F.col(email), F.lit("")),
+        "_e_own": F.when(null_email, F.col(customer_id)).otherwise(F.lit(0).cast("long")),
+        "_d_known": F.col(signup_date).isNotNull(),
+        "_d": F.coalesce(F.col(signup_date), F.lit("1970-01-01").cast("date")),
+    })
+    ranked = group_row_number(keyed, ["_e_null", "_e", "_e_own"], ["_d_known", "_d"], customer_id, out,
+                              big_cell, pieces)
+    return ranked.select(*customers.columns, out)
 
 
 def stage_customers(customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -44,7 +54,7 @@ def stage_customers(customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         normalize_country("country", rules).alias("country"),
         "segment", "acquisition_channel",
     )
-    return typed.withColumn("email_rank", email_rank())
+    return with_email_rank(typed)
 
 
 def staged_country(customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
