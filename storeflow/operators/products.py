@@ -91,8 +91,9 @@ def estimated_cost_exposure(t: StoreTables, rules: Rules = DEFAULT_RULES) -> Dat
 def top_products_per_category(t: StoreTables, n: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ``n`` products with most completed revenue in each clean category.
 
-    Lines are summed per product first; the window per category then holds at most one
-    row per catalogue product.
+    Lines are summed per product first.  The rank filter lets Spark keep only the top
+    ``n`` rows per category in each task before the shuffle (a window group limit), so
+    a category holding most of the catalogue still sends ``n`` rows per task.
     """
     lines = _completed_product_lines(t, rules, (), ("product_name", "category_clean"))
     per = lines.groupBy("product_id", "product_name", "category_clean").agg(
