@@ -28,7 +28,7 @@ def _once(t: StoreTables, table: str, columns: list[str]) -> DataFrame:
     """Rows of a table with each key once (re-sent feed rows are identical)."""
     df = t.by_name()[table].select(*dict.fromkeys([model.KEYS[table], *columns]))
     if table in model.RESENT_FEEDS:
-        df = df.repartition(model.KEYS[table]).distinct()
+        df = df.distinct()
     return df
 
 

@@ -65,9 +65,11 @@ def unique_orders(orders: DataFrame, where: Column | None = None,
     o = orders if where is None else orders.where(where)
     if columns is not None:
         o = o.select(*dict.fromkeys(["order_id", *columns]))
-    # Rows sharing an order_id are identical, so a distinct inside the order_id
-    # partitioning keeps each order once and leaves the frame ready for joins on it.
-    o = o.repartition("order_id").distinct()
+    # Rows sharing an order_id are identical copies, so keeping one row per order_id is
+    # exact.  The deduplication is an aggregate on order_id: each task drops its own
+    # copies before the shuffle, so an order re-sent a huge number of times never
+    # floods one task, and the result is partitioned by order_id for the joins on it.
+    o = o.dropDuplicates(["order_id"])
     if typed_date and "order_date" in o.columns:
         o = o.withColumn("order_date", parse_date("order_date"))
     return o
@@ -83,14 +85,15 @@ LINE_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "unit_pri
 
 
 def unique_lines(order_items: DataFrame) -> DataFrame:
-    """Order lines with each ``order_item_id`` once and a ``net`` column, partitioned by order.
+    """Order lines with each ``order_item_id`` once and a ``net`` column.
 
-    Re-sent lines are identical, so a distinct over the line's columns equals
-    deduplicating on the line key, and it runs inside the order_id partitioning that
-    the join to orders needs anyway: one shuffle of the largest table, not two.
+    Re-sent lines are identical copies, so one row per line key is exact.  Each task
+    drops its own copies before the shuffle on the line key, so a line sent a huge
+    number of times does not land whole in one task, and the later join on order_id
+    stays free for adaptive skew splitting of a very large order.
     """
-    lines = order_items.select(*LINE_COLUMNS).repartition("order_id")
-    return lines.distinct().withColumn("net", line_net())
+    lines = order_items.select(*LINE_COLUMNS).dropDuplicates(["order_item_id"])
+    return lines.withColumn("net", line_net())
 
 
 def order_lines(orders_once: DataFrame, order_items: DataFrame) -> DataFrame:

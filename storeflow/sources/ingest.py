@@ -34,9 +34,9 @@ def typed_table(raw: DataFrame, table: str) -> DataFrame:
 
 
 def once(raw: DataFrame, table: str) -> DataFrame:
-    """Identical repeated rows once.  Feeds are deduplicated inside their key partitioning."""
+    """Identical repeated rows once.  Each task drops its own copies before the shuffle."""
     if table in model.RESENT_FEEDS:
-        return raw.repartition(model.KEYS[table]).distinct()
+        return raw.distinct()
     return raw
 
 
