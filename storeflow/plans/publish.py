@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +15,23 @@ from storeflow.sources.tables import StoreTables
 
 
 def publish_reports(spark: SparkSession, t: StoreTables, out_dir: str,
-                    rules: Rules = DEFAULT_RULES) -> DataFrame:
+                    rules: Rules = DEFAULT_RULES, parallel_reports: int = 4) -> DataFrame:
     """Write the ten KPI reports as Parquet tables under ``out_dir``, one folder each.
 
     Each table is replaced whole on every run (overwrite), so no partial or appended
-    output remains.  Returns ``report, n_rows`` as read back from the written tables.
+    output remains.  The reports are independent, so up to ``parallel_reports`` of
+    them run as concurrent Spark jobs: while one report is in a small final stage,
+    the others keep the executors busy.  Returns ``report, n_rows`` as read back from
+    the written tables, in report order.
     """
-    counts = []
-    for name, build in reports.REPORTS.items():
+    def publish(item):
+        name, build = item
         path = f"{out_dir}/{name}"
         build(t, rules).write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(parallel_reports, 1)) as pool:
+        counts = list(pool.map(publish, reports.REPORTS.items()))
     return spark.createDataFrame(counts, "report string, n_rows bigint")
 
 
