@@ -71,7 +71,9 @@ def daily_revenue_trend(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFra
     """Daily completed revenue with a trailing 7-day mean, every calendar day filled.
 
     The calendar spans the first to the last dated completed order with lines.  The
-    moving average runs over one row per day, bounded by the calendar.
+    trailing mean needs no window over the whole calendar (one task): each day sends
+    its revenue to itself and the six days after it, and one aggregate per day sums
+    what arrives and counts the days it came from (fewer at the start).
     """
     lines = sales.completed_lines(t.orders, t.order_items, ("order_date",), rules)
     daily = lines.where(F.col("order_date").isNotNull()).groupBy(
@@ -80,8 +82,11 @@ def daily_revenue_trend(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFra
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     filled = calendar.join(daily, "day", "left").select(
         "day", F.coalesce("rev", F.lit(0.0)).alias("revenue"))
-    w = Window.orderBy("day").rowsBetween(-6, 0)
-    return filled.withColumn("avg_7d", F.avg("revenue").over(w))
+    shifted = filled.select("day", "revenue", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("k"))
+    shifted = shifted.select(F.date_add("day", F.col("k")).alias("day"), "revenue")
+    trailing = shifted.groupBy("day").agg(
+        (F.sum("revenue") / F.count("*")).alias("avg_7d"))
+    return filled.join(trailing, "day").select("day", "revenue", "avg_7d")
 
 
 def basket_size_stats(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
