@@ -71,7 +71,9 @@ def daily_revenue_trend(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFra
     """Daily completed revenue with a trailing 7-day mean, every calendar day filled.
 
     The calendar spans the first to the last dated completed order with lines.  The
-    moving average runs over one row per day, bounded by the calendar.
+    moving average is one window over one row per calendar day: its single task holds
+    the calendar, not the orders, so it stays small at any data size.  (Shifting each
+    day forward and aggregating avoids the single task but measured slower.)
     """
     lines = sales.completed_lines(t.orders, t.order_items, ("order_date",), rules)
     daily = lines.where(F.col("order_date").isNotNull()).groupBy(
