@@ -12,6 +12,8 @@ numbers in steps that each touch a bounded slice of a group:
    ``pieces`` ranges of the tie-breaker at approximate quantiles; each piece is
    numbered by its own window, offset by the sizes of the lower pieces;
 3. smaller cells are numbered by a window per cell.
+
+When no cell is large, which one small job checks first, step 2 is left out.
 """
 
 from __future__ import annotations
@@ -40,10 +42,14 @@ def group_row_number(df: DataFrame, by: Sequence[str], order: Sequence[str], tie
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     rows = df.join(counts, cell)
 
-    small = rows.where(F.col("_n") <= big_cell)
     in_cell = Window.partitionBy(*cell).orderBy(tiebreak)
-    small = small.withColumn(out, (F.col("_before") + F.row_number().over(in_cell)).cast("int"))
+    numbered = (F.col("_before") + F.row_number().over(in_cell)).cast("int")
+    # Planning the split path costs several stages even when it gets no rows, so a
+    # small job first asks whether any cell is that large.
+    if counts.where(F.col("_n") > big_cell).isEmpty():
+        return rows.withColumn(out, numbered).select(*df.columns, out)
 
+    small = rows.where(F.col("_n") <= big_cell).withColumn(out, numbered)
     big = rows.where(F.col("_n") > big_cell)
     probs = [i / pieces for i in range(1, max(pieces, 2))]
     cuts = big.groupBy(*cell).agg(F.percentile_approx(tiebreak, probs, 10_000).alias("_cuts"))
