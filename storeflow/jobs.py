@@ -250,6 +250,11 @@ def market_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.market_basket_pairs(_tables(spark, data_dir))
 
 
+def category_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned categories bought together, with support, confidence and lift."""
+    return products.category_pair_lift(_tables(spark, data_dir))
+
+
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of ratings per product."""
     return products.rating_distribution(_tables(spark, data_dir))

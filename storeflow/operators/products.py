@@ -169,6 +169,50 @@ def market_basket_pairs(t: StoreTables, min_orders: int = 3,
         (F.col("orders") * n / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
 
 
+def category_pair_lift(t: StoreTables, min_orders: int = 1,
+                       rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Cleaned category pairs bought in the same completed order: support, confidence, lift.
+
+    A basket here is the set of known cleaned categories of one completed order.  An
+    order holding a large share of all lines still has at most one row per category
+    after the partial aggregate, so collecting its set stays small.  Orders are then
+    counted per distinct category set, and pairs are formed once per set, weighted by
+    its order count, instead of once per order: the pairing work grows with the number
+    of distinct sets, not with the orders.
+    """
+    lines = _completed_product_lines(t, rules, (), ("category_clean",))
+    sets = lines.where(F.col("category_clean").isNotNull()).groupBy("order_id").agg(
+        F.array_sort(F.collect_set("category_clean")).alias("categories"))
+    # Order and per-category counts come from the same per-order sets, so the lines
+    # are staged and shuffled once and the three branches reuse that exchange.
+    n_baskets = sets.agg(F.count("*").alias("n_baskets"))
+    item_counts = sets.select(F.explode("categories").alias("category_clean")) \
+        .groupBy("category_clean").agg(F.count("*").alias("item_orders"))
+    weighted = sets.where(F.size("categories") >= 2) \
+        .groupBy("categories").agg(F.count("*").alias("set_orders"))
+    firsts = weighted.select("categories", "set_orders",
+                             F.posexplode("categories").alias("i", "category_a"))
+    pairs = firsts.select("set_orders", "i", "category_a",
+                          F.posexplode("categories").alias("j", "category_b")) \
+        .where(F.col("j") > F.col("i"))
+    counted = pairs.groupBy("category_a", "category_b") \
+        .agg(F.sum("set_orders").cast("long").alias("orders")) \
+        .where(F.col("orders") >= min_orders)
+
+    ca = item_counts.select(F.col("category_clean").alias("category_a"),
+                            F.col("item_orders").alias("orders_a"))
+    cb = item_counts.select(F.col("category_clean").alias("category_b"),
+                            F.col("item_orders").alias("orders_b"))
+    out = attach_row(counted.join(ca, "category_a").join(cb, "category_b"), n_baskets)
+    n = F.col("n_baskets").cast("double")
+    return out.select(
+        "category_a", "category_b", "orders",
+        (F.col("orders") / n).alias("support"),
+        (F.col("orders") / F.col("orders_a")).alias("confidence_ab"),
+        (F.col("orders") / F.col("orders_b")).alias("confidence_ba"),
+        (F.col("orders") * n / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+
+
 def rating_distribution(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Histogram of ratings 1-5 per reviewed product, invalid and missing ratings aside."""
     r = F.col("rating")

@@ -88,3 +88,56 @@ def test_average_rank_matches_pandas(spark, ranges):
     got = {r["id"]: r["rk"] for r in _average_rank(df, "v", "rk", ranges).collect()}
     want = pd.Series(values).rank(method="average")
     assert got == {i: want[i] for i in range(len(values))}
+
+
+# Made-up catalogue for category pairs: mixed case and an accented spelling clean to one
+# category, product 6 has no category, and product 8 is never ordered.
+CATEGORIES = {1: "Hogar", 2: "hogar", 3: "Electrónica", 4: "electronica", 5: "Moda",
+              6: None, 7: "Juguetes", 8: "moda"}
+
+
+def _clean_category(raw):
+    if raw is None:
+        return None
+    low = raw.lower()
+    return "electronica" if low == "electrónica" else low
+
+
+def _category_tables(spark) -> StoreTables:
+    t = _tables(spark)
+    products = spark.createDataFrame(
+        [(p, f"p{p}", c, 1.0, 2.0, 1) for p, c in CATEGORIES.items()],
+        model.RAW_SCHEMAS[model.PRODUCTS])
+    return StoreTables(customers=t.customers, products=products, campaigns=t.campaigns,
+                       orders=t.orders, order_items=t.order_items, reviews=t.reviews)
+
+
+def _category_brute_force(min_orders: int) -> list[tuple]:
+    baskets = {}
+    for o, status, items in ORDERS:
+        if status == "Completado":
+            basket = {_clean_category(CATEGORIES[p]) for p in items if p in CATEGORIES}
+            basket.discard(None)
+            if basket:
+                baskets[o] = basket
+    n = len(baskets)
+    item = {}
+    for b in baskets.values():
+        for c in b:
+            item[c] = item.get(c, 0) + 1
+    pair = {}
+    for b in baskets.values():
+        for a, c in combinations(sorted(b), 2):
+            pair[(a, c)] = pair.get((a, c), 0) + 1
+    return [(a, c, k, k / n, k / item[a], k / item[c], k * n / (item[a] * item[c]))
+            for (a, c), k in pair.items() if k >= min_orders]
+
+
+@pytest.mark.parametrize("min_orders", [1, 2, 4])
+def test_category_pairs_match_brute_force(spark, min_orders):
+    from storeflow.operators.products import category_pair_lift
+
+    got = category_pair_lift(_category_tables(spark), min_orders).collect()
+    want = _category_brute_force(min_orders)
+    assert want
+    assert_same_rows([tuple(r) for r in got], want)
