@@ -1,8 +1,11 @@
 """Jobs: each report or load as a function of a Spark session and a folder of store tables.
 
 Every job reads the store tables of ``data_dir`` lazily and returns a DataFrame.
-Jobs that write (publishing, exports, incremental and streaming loads) write under
-the session's shared folder (``spark.checkpoint.dir``) and return what they wrote.
+Jobs that write (publishing, exports, incremental and streaming loads) return what they
+wrote.  Their ``out_dir`` holds the output and the job's own state, such as marks and stream
+progress: called again with the same folder, a load or stream goes on where it stopped, and
+the others replace what is there.  Without it, a call gets a new folder of its own under the
+session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -347,35 +350,36 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Loads, publishing and exports ---------------------------------------------------------
-# These jobs write under a fresh folder of the session's shared folder and return
-# what they wrote.
+
+def _folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
+    from storeflow.session import fresh_output_dir
+    return out_dir.rstrip("/") if out_dir else fresh_output_dir(spark, purpose)
+
 
 def _control(spark: SparkSession, data_dir: str, log_path: str):
     from storeflow import model
     from storeflow.plans.incremental import ControlTable
-    from storeflow.sources.tables import read_table
-    return ControlTable(spark, log_path, seed=read_table(spark, data_dir, model.ETL_CONTROL))
+    from storeflow.sources.tables import read_table_if_present
+    return ControlTable(spark, log_path, seed=read_table_if_present(spark, data_dir, model.ETL_CONTROL))
 
 
-def ingest_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed store tables written from the raw ones, with per-table row and bad-date counts."""
-    from storeflow.session import fresh_output_dir
+def ingest_store_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        fmt: str = "parquet") -> DataFrame:
+    """Typed store tables written from the raw ones (``fmt`` "parquet" or "csv"), with counts."""
     from storeflow.sources.ingest import ingest_store_tables as ingest
-    return ingest(spark, data_dir, fresh_output_dir(spark, "ingest"))
+    return ingest(spark, data_dir, _folder(spark, out_dir, "ingest"), fmt)
 
 
-def dedupe_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_order_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order and line feeds written with each key once."""
     from storeflow.plans.feed import dedupe_order_feed as dedupe
-    from storeflow.session import fresh_output_dir
-    return dedupe(spark, _tables(spark, data_dir), fresh_output_dir(spark, "feeds"))
+    return dedupe(spark, _tables(spark, data_dir), _folder(spark, out_dir, "feeds"))
 
 
-def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten KPI reports written as tables, with their row counts."""
     from storeflow.plans.publish import publish_reports as publish
-    from storeflow.session import fresh_output_dir
-    return publish(spark, _tables(spark, data_dir), fresh_output_dir(spark, "reports"))
+    return publish(spark, _tables(spark, data_dir), _folder(spark, out_dir, "reports"))
 
 
 def register_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,35 +388,34 @@ def register_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return register(spark, _tables(spark, data_dir))
 
 
-def export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_report_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The two API answers written as JSON Lines, with the written records."""
     from storeflow.plans.publish import export_report_json as export
-    from storeflow.session import fresh_output_dir
-    return export(spark, _tables(spark, data_dir), fresh_output_dir(spark, "api"))
+    return export(spark, _tables(spark, data_dir), _folder(spark, out_dir, "api"))
+
 
+def extract_new_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orders dated after the order-sync process's high-water mark.
 
-def extract_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders dated after the order-sync process's high-water mark."""
+    With the folder of an incremental load, the mark is the one that load left there.
+    """
     from storeflow.plans.incremental import extract_new_orders as extract
-    from storeflow.session import fresh_output_dir
-    mark = _control(spark, data_dir, fresh_output_dir(spark, "control")).read_mark("sync_orders")
-    return extract(_tables(spark, data_dir).orders, mark)
+    control = _control(spark, data_dir, f"{_folder(spark, out_dir, 'order_load')}/control")
+    return extract(_tables(spark, data_dir).orders, control.read_mark("sync_orders"))
 
 
-def incremental_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_order_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One high-water-mark load run of new orders."""
     from storeflow.plans.incremental import incremental_order_load as load
-    from storeflow.session import fresh_output_dir
-    run_dir = fresh_output_dir(spark, "order_load")
-    control = _control(spark, data_dir, f"{run_dir}/control")
-    return load(spark, _tables(spark, data_dir).orders, control, f"{run_dir}/orders")
+    folder = _folder(spark, out_dir, "order_load")
+    return load(spark, _tables(spark, data_dir).orders, _control(spark, data_dir, f"{folder}/control"),
+                f"{folder}/orders")
 
 
-def upsert_process_mark(spark: SparkSession, data_dir: str, process: str = "sync_orders",
-                        mark: str = "2026-06-30") -> DataFrame:
+def upsert_process_mark(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        process: str = "sync_orders", mark: str = "2026-06-30") -> DataFrame:
     """The control table after inserting or replacing one process's mark."""
-    from storeflow.session import fresh_output_dir
-    control = _control(spark, data_dir, fresh_output_dir(spark, "control"))
+    control = _control(spark, data_dir, f"{_folder(spark, out_dir, 'order_load')}/control")
     control.upsert_mark(process, mark)
     return control.table()
 
@@ -421,61 +424,56 @@ def upsert_process_mark(spark: SparkSession, data_dir: str, process: str = "sync
 # Each job streams the table's files in ``data_dir`` through to the end of the
 # available input (``availableNow``) and returns what its sink holds.
 
-def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    from storeflow.session import fresh_output_dir
-    run_dir = fresh_output_dir(spark, purpose)
-    return f"{run_dir}/sink", f"{run_dir}/checkpoint"
+def _stream_dirs(spark: SparkSession, out_dir: str | None, purpose: str) -> tuple[str, str]:
+    folder = _folder(spark, out_dir, purpose)
+    return f"{folder}/sink", f"{folder}/checkpoint"
 
 
-def stream_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order store loaded from the order file stream."""
     from storeflow import model
     from storeflow.streaming import orders as so
-    sink, ckpt = _stream_dirs(spark, "stream_orders")
-    src = so.file_stream(spark, data_dir, model.ORDERS, f"{model.ORDERS}*.parquet")
-    so.run_until_caught_up(so.stream_new_orders(src, sink, ckpt))
+    sink, ckpt = _stream_dirs(spark, out_dir, "stream_orders")
+    so.run_until_caught_up(so.stream_new_orders(so.file_stream(spark, data_dir, model.ORDERS), sink, ckpt))
     return spark.read.parquet(sink)
 
 
-def stream_stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Staged reviews stored from the review file stream."""
     from storeflow import model
     from storeflow.streaming import orders as so
-    sink, ckpt = _stream_dirs(spark, "stream_reviews")
-    src = so.file_stream(spark, data_dir, model.REVIEWS, f"{model.REVIEWS}*.parquet")
-    so.run_until_caught_up(so.stream_stage_reviews(src, sink, ckpt))
+    sink, ckpt = _stream_dirs(spark, out_dir, "stream_reviews")
+    so.run_until_caught_up(so.stream_stage_reviews(so.file_stream(spark, data_dir, model.REVIEWS), sink, ckpt))
     return spark.read.parquet(sink)
 
 
-def stream_review_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_rating_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly review figures and mean valid rating per product from the review stream."""
     from storeflow import model
     from storeflow.streaming import orders as so
     from storeflow.streaming import reviews as sv
-    sink, ckpt = _stream_dirs(spark, "stream_rating_trend")
-    src = so.file_stream(spark, data_dir, model.REVIEWS, f"{model.REVIEWS}*.parquet")
-    so.run_until_caught_up(sv.stream_review_rating_trend(src, sink, ckpt))
+    sink, ckpt = _stream_dirs(spark, out_dir, "stream_rating_trend")
+    so.run_until_caught_up(sv.stream_review_rating_trend(so.file_stream(spark, data_dir, model.REVIEWS), sink, ckpt))
     return sv.current_trend(spark, sink)
 
 
-def stream_daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_status_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running distinct-order counts per day and status from the order stream."""
     from storeflow import model
     from storeflow.streaming import orders as so
-    sink, ckpt = _stream_dirs(spark, "stream_status_counts")
-    src = so.file_stream(spark, data_dir, model.ORDERS, f"{model.ORDERS}*.parquet")
-    so.run_until_caught_up(so.stream_daily_status_counts(src, sink, ckpt))
+    sink, ckpt = _stream_dirs(spark, out_dir, "stream_status_counts")
+    so.run_until_caught_up(so.stream_daily_status_counts(so.file_stream(spark, data_dir, model.ORDERS), sink, ckpt))
     return so.latest_counts(spark, sink)
 
 
-def stream_monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_category_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly category revenue kept current from the order and line streams."""
     from storeflow import model
     from storeflow.streaming import orders as so
     from storeflow.streaming import revenue as sr
-    sink, ckpt = _stream_dirs(spark, "stream_revenue")
-    orders = so.file_stream(spark, data_dir, model.ORDERS, f"{model.ORDERS}*.parquet")
-    lines = so.file_stream(spark, data_dir, model.ORDER_ITEMS, f"{model.ORDER_ITEMS}*.parquet")
+    sink, ckpt = _stream_dirs(spark, out_dir, "stream_revenue")
+    orders = so.file_stream(spark, data_dir, model.ORDERS)
+    lines = so.file_stream(spark, data_dir, model.ORDER_ITEMS)
     query = sr.stream_monthly_category_revenue(orders, lines, _tables(spark, data_dir).products, sink, ckpt)
     so.run_until_caught_up(query)
     return sr.current_report(spark, sink)

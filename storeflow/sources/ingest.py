@@ -9,6 +9,8 @@ rows are written once; the other tables are keyed and unique already.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +20,61 @@ from storeflow.functions.dates import parse_date
 from storeflow.sources.tables import table_path
 
 
+def read_csv_text(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """One headed CSV export with every field as text, an empty field as NULL.
+
+    Quoted fields may hold commas, line breaks and doubled quotes, and keep outer spaces.
+    """
+    names = model.RAW_SCHEMAS[table].fieldNames()
+    return spark.read.csv(os.path.join(source_dir, f"{table}.csv"), header=True, multiLine=True, escape='"',
+                          encoding="UTF-8", schema=", ".join(f"`{n}` string" for n in names))
+
+
 def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table under its declared schema; ``fmt`` is 'parquet' or 'csv'."""
+    """One raw table under its declared schema; ``fmt`` is 'parquet' or 'csv'.
+
+    From CSV, a field that does not fit its column's type is NULL and its row stays.
+    """
     schema = model.RAW_SCHEMAS[table]
     if fmt == "csv":
-        return spark.read.csv(os.path.join(source_dir, f"{table}.csv"), schema=schema, header=True,
-                              mode="PERMISSIVE", encoding="UTF-8")
+        return read_csv_text(spark, source_dir, table).select(*[
+            F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
     return spark.read.schema(schema).parquet(table_path(source_dir, table))
 
 
+def import_csv_tables(spark: SparkSession, source_dir: str, out_dir: str,
+                      tables: Sequence[str] = tuple(t for t in model.ALL_TABLES if t != model.ETL_CONTROL)) -> DataFrame:
+    """Write one typed Parquet table for each CSV export, and report on every column.
+
+    Date texts become dates.  A field that does not fit its type becomes NULL; its row stays
+    and keeps the row's own text as JSON in ``raw_text``.  A rerun replaces the tables.
+    Returns table_name, column_name, n_rows, filled, malformed and, for text, characters.
+    """
+    reports = []
+    for table in tables:
+        text = read_csv_text(spark, source_dir, table)
+        dates = model.DATE_COLUMNS.get(table, ())
+        typed = {f.name: parse_date(f.name) if f.name in dates else F.col(f.name).try_cast(f.dataType)
+                 for f in model.RAW_SCHEMAS[table]}
+        bad = F.array_compact(F.array(*[F.when(F.col(n).isNotNull() & value.isNull(), F.lit(n))
+                                        for n, value in typed.items()]))
+        path = f"{out_dir}/{table}"
+        text.select(*[value.alias(n) for n, value in typed.items()], bad.alias("malformed_fields"),
+                    F.when(F.size(bad) > 0, F.to_json(F.struct(*typed))).alias("raw_text")).write.mode(
+            "overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        kinds = dict(written.dtypes)
+        about = [F.struct(
+            F.lit(n).alias("column_name"), F.count(n).alias("filled"),
+            F.count_if(F.array_contains("malformed_fields", n)).alias("malformed"),
+            (F.coalesce(F.sum(F.length(n)), F.lit(0)) if kinds[n] == "string" else F.lit(None)).cast(
+                "bigint").alias("characters")) for n in typed]
+        reports.append(written.agg(F.count("*").alias("n_rows"), F.array(*about).alias("about")).select(
+            F.lit(table).alias("table_name"), "n_rows", F.inline("about")).select(
+            "table_name", "column_name", "n_rows", "filled", "malformed", "characters"))
+    return reduce(DataFrame.union, reports)
+
+
 def typed_table(raw: DataFrame, table: str) -> DataFrame:
     """The raw rows with their date texts typed as dates (malformed text becomes NULL)."""
     dates = model.DATE_COLUMNS.get(table, ())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from storeflow import model
@@ -24,6 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(model.RAW_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def read_table_if_present(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """``read_table``, or None when the folder has no such table."""
+    try:
+        return read_table(spark, data_dir, table)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 @dataclass(frozen=True)
 class StoreTables:
     """The six store tables (plus the ETL control table) as lazy DataFrames."""
@@ -62,9 +73,6 @@ class StoreTables:
 
 def load_store_tables(spark: SparkSession, data_dir: str) -> StoreTables:
     """Lazily open every store table of ``data_dir``; the control table only if present."""
-    control = None
-    if os.path.exists(table_path(data_dir, model.ETL_CONTROL)) or "://" in data_dir:
-        control = read_table(spark, data_dir, model.ETL_CONTROL)
     return StoreTables(
         customers=read_table(spark, data_dir, model.CUSTOMERS),
         products=read_table(spark, data_dir, model.PRODUCTS),
@@ -72,5 +80,5 @@ def load_store_tables(spark: SparkSession, data_dir: str) -> StoreTables:
         orders=read_table(spark, data_dir, model.ORDERS),
         order_items=read_table(spark, data_dir, model.ORDER_ITEMS),
         reviews=read_table(spark, data_dir, model.REVIEWS),
-        etl_control=control,
+        etl_control=read_table_if_present(spark, data_dir, model.ETL_CONTROL),
     )

@@ -22,15 +22,14 @@ def file_stream(spark: SparkSession, source_dir: str, table: str, glob: str | No
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files of one store table arriving in ``source_dir``.
 
-    ``glob`` selects the table's files inside a shared landing folder (for instance
-    ``shop_orders*.parquet``); the declared schema is applied, never inferred.
+    ``glob`` selects what belongs to the table inside a shared landing folder, by default
+    ``<table>*.parquet``: files, or folders of files with any names.  The declared schema is
+    applied, never inferred.
     """
     reader = spark.readStream.schema(model.RAW_SCHEMAS[table])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob or f'{table}*.parquet'}")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
