@@ -5,23 +5,24 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
 from collections.abc import Iterator, Sequence
+from itertools import filterfalse
 
 import numpy as np
 
-_CACHED_CHUNKS = 400_000
+_CACHED_WORDS = 1_000_000
 _TEXTS_AT_ONCE = 200
-# Characters that Python takes for white space and tokenizers do not.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
+# White space other than the space and the line break.
+_RARE_SPACES = tuple(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")
 
 
 class TextEncoder:
     """Encodes texts, and with a byte-level tokenizer encodes each distinct word only once.
 
-    Such a tokenizer never joins a word to the white space after it, so a text's ids are
-    those of its pieces "white space and word" in a row.  Texts with special tokens, and
-    other kinds of tokenizers, are encoded whole.
+    Such a tokenizer never joins a word to the white space after it, so the ids of a text
+    whose words stand between single spaces or line breaks are those of "white space and
+    word" in a row.  Other texts, texts with special tokens, and texts for other kinds of
+    tokenizers are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -33,47 +34,51 @@ class TextEncoder:
         split = about.get("pre_tokenizer") or {}
         self._by_word = (about.get("normalizer") is None and split.get("type") == "ByteLevel"
                          and split.get("use_regex", True) and not split.get("add_prefix_space", True))
-        self._whole = [t["content"] for t in about.get("added_tokens", [])] + list(_SEPARATORS)
+        self._whole = (*(t["content"] for t in about.get("added_tokens", [])), *_RARE_SPACES)
         self.vocabulary = ["" for _ in range(max(self._tokenizer.get_vocab().values()) + 1)]
         for token, i in self._tokenizer.get_vocab().items():
             self.vocabulary[i] = token
         self._bytes = np.array([len(t) for t in self.vocabulary])  # one character stands for a byte
-        self._chunks = re.compile(r"\s*\S+|\s+$").findall
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}  # by word, or by line break and word
 
     def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new pieces: those that start with white space as one text, cut up again."""
-        joined = [c for c in chunks if c[0].isspace() and not c[-1].isspace()]
-        alone = [c for c in chunks if not c[0].isspace() or c[-1].isspace()]
-        self._known.update(zip(alone, self._encode_whole(alone)))
-        if joined:
-            ids = np.frombuffer(self._encode_whole(["".join(joined)])[0], dtype="<u4")
-            ends = np.cumsum([len(c.encode()) for c in joined])
-            cuts = np.searchsorted(np.cumsum(self._bytes[ids]), ends) + 1
-            data, start = ids.tobytes(), 0
-            for chunk, end in zip(joined, (4 * cuts).tolist()):
-                self._known[chunk] = data[start:end]
-                start = end
+    def _words(self, text: str) -> list[str] | None:
+        """The words, with the line break before them but not the space; None to encode whole."""
+        if not self._by_word or any(c in text for c in self._whole):
+            return None
+        words = text.replace("\n", " \n").split(" ")
+        return None if "" in words or "\n" in words else words
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one text, and cut its ids up again."""
+        spaced = [w if w[0] == "\n" else " " + w for w in words]
+        data = self._encode_whole(["".join(spaced)])[0]
+        ends = np.cumsum([len(w.encode()) for w in spaced])
+        cuts = np.searchsorted(np.cumsum(self._bytes[np.frombuffer(data, dtype="<u4")]), ends) + 1
+        start = 0
+        for word, end in zip(words, (4 * cuts).tolist()):
+            self._known[word] = data[start:end]
+            start = end
 
     def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             some = texts[first:first + _TEXTS_AT_ONCE]
-            pieces = [self._chunks(t) if self._by_word and not any(w in t for w in self._whole) else None
-                      for t in some]
-            wanted = {c for p in pieces if p for c in p}
-            if len(self._known) > _CACHED_CHUNKS:
+            split = [self._words(t) for t in some]
+            if len(self._known) > _CACHED_WORDS:
                 self._known.clear()
-            new = [c for c in wanted if c not in self._known]
+            new: set[str] = set()
+            for words in filter(None, split):
+                new.update(filterfalse(self._known.__contains__, words[1:]))
             if new:
-                self._learn(new)
-            for text, piece in zip(some, pieces):
-                yield (self._encode_whole([text])[0] if piece is None
-                       else b"".join(map(self._known.__getitem__, piece)))
+                self._learn(list(new))
+            # Whole texts, and the first words of the others, which no space precedes.
+            openings = self._encode_whole([t if w is None else w[0] for t, w in zip(some, split)])
+            for opening, words in zip(openings, split):
+                yield opening if words is None else opening + b"".join(map(self._known.__getitem__, words[1:]))
 
 
 @functools.lru_cache(maxsize=2)
