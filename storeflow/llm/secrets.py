@@ -7,9 +7,9 @@ letter pairs in labelled strings.  All of it is SQL expressions over whole texts
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +29,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])([
 
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 TRAIN_DOCS = 2_000
+# Pairs that the overall share of a letter counts for.
+LEAN = 5.0
 THRESHOLD = 2.0
 # Marks around matches inside a copy of the text; texts that hold them get other characters
 # in that copy, which match no pattern either, so places stay right.
@@ -69,24 +71,25 @@ def train_letter_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of letter pairs from (value, is_secret) rows.
 
     Entry ``a * len(LETTERS) + b`` is the logarithm of how much likelier letter b follows
-    letter a in a secret than in an identifier, each pair counted once more than seen.
-    Without rows every ratio is zero.
+    letter a in a secret than in an identifier.  Where letter a is rare, the chance leans on
+    how common letter b is.  Without rows every ratio is zero.
     """
     size = len(LETTERS)
     pairs = samples.where("value IS NOT NULL AND is_secret IS NOT NULL").select(
         "is_secret", F.explode(F.transform(
             F.sequence(F.lit(1), F.greatest(F.length("value") - 1, F.lit(1))),
             lambda i: F.substring("value", i, F.lit(2)))).alias("pair"))
-    counts = {True: [1.0] * size * size, False: [1.0] * size * size}
+    counts = {True: np.zeros((size, size)), False: np.zeros((size, size))}
     # At most two rows for each pair of letters.
     known = pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_-]{2}$"))
     for is_secret, pair, n in known.groupBy("is_secret", "pair").count().collect():
-        counts[is_secret][LETTERS.index(pair[0]) * size + LETTERS.index(pair[1])] += n
+        counts[is_secret][LETTERS.index(pair[0]), LETTERS.index(pair[1])] += n
 
-    def chances(table: list[float]) -> list[float]:
-        return [n / sum(table[i - i % size:i - i % size + size]) for i, n in enumerate(table)]
+    def chances(table: np.ndarray) -> np.ndarray:
+        common = (table.sum(axis=0) + 1) / (table.sum() + size)
+        return (table + LEAN * common) / (table.sum(axis=1, keepdims=True) + LEAN)
 
-    return [math.log(a / b) for a, b in zip(chances(counts[True]), chances(counts[False]))]
+    return np.log(chances(counts[True]) / chances(counts[False])).ravel().tolist()
 
 
 def likeness(value: Column, model: Sequence[float]) -> Column:
