@@ -11,11 +11,11 @@ the id of every rank.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,33 +43,37 @@ def decode_numbers(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4")
 
 
-def _tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def _tokenized(docs: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFrame:
+    """(doc_id, ids, counts): documents with their ids as numbers of type ``kind``, and for
+    each task a last row with only counts, how often each id occurs in its documents."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, close = encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        known, names = encoder(tokenizer), ["doc_id", "ids", "counts"]
+        total = np.zeros(max(len(known.vocabulary), end_id + 1), dtype=np.int64)
         for batch in batches:
-            ids = [x + close for x in known.encode([t or "" for t in batch.column(1).to_pylist()])]
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            out = []
+            for found in known.encode([t or "" for t in batch.column(1).to_pylist()]):
+                ids = np.append(np.frombuffer(found, dtype="<u4"), end_id).astype(kind)
+                out.append(ids.tobytes())
+                np.add.at(total, ids, 1)
+            yield pa.record_batch([batch.column(0), pa.array(out, pa.binary()), pa.nulls(len(out), pa.binary())], names)
+        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total.tobytes()])], names)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        run, "doc_id bigint, ids binary, counts binary")
 
 
-def _ranking(tokenized: DataFrame) -> DataFrame:
+def _ranking(counts: DataFrame) -> DataFrame:
     """(id, n): how often each id occurs; at most one row for each entry of the vocabulary."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                counts = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"))
-                if len(counts) > len(total):
-                    counts[:len(total)] += total
-                    total = counts
-                else:
-                    total[:len(counts)] += counts
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
+            for counts in batch.column(0):
+                n = np.frombuffer(counts.as_buffer(), dtype=np.int64)
+                seen = np.flatnonzero(n)
+                yield pa.record_batch([pa.array(seen), pa.array(n[seen])], names=["id", "n"])
 
-    return tokenized.select("ids").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    return counts.mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -80,34 +84,43 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     columns are not looked at, and an empty table gives files without documents.
     """
     spark = docs.sparkSession
-    tokenized = saved(_tokenized(docs, tokenizer, end_id), "tokenized")
-    by_rank = [int(r.id) for r in _ranking(tokenized).orderBy(F.desc("n"), "id").collect()]
+    largest = max(end_id, *json.loads(tokenizer)["model"]["vocab"].values())
+    kind = "<u2" if largest < 1 << 16 else "<u4"
+    tokenized = saved(_tokenized(docs, tokenizer, end_id, kind), "tokenized")
+    counts = tokenized.where("counts IS NOT NULL").select("counts")
+    by_rank = [int(r.id) for r in _ranking(counts).orderBy(F.desc("n"), "id").collect()]
     rank = np.zeros(max(by_rank, default=0) + 1, dtype="<u4")
     rank[by_rank] = np.arange(len(by_rank))
     spark.createDataFrame(list(enumerate(by_rank)), "rank bigint, id bigint").coalesce(1).write.parquet(
         f"{path}/ranking")
 
+    # Shards are ranges of doc_id of like size, found from the ids alone.
+    texts = tokenized.where("counts IS NULL").select("doc_id", "ids")
+    n_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = np.unique(np.array(texts.approxQuantile(
+        "doc_id", [i / n_shards for i in range(1, n_shards)], 0.1 / n_shards) if n_shards > 1 else [], dtype=np.int64))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [np.frombuffer(x.as_buffer(), dtype="<u4") for x in batch.column(1)]
+            ids = [np.frombuffer(x.as_buffer(), dtype=kind) for x in batch.column(1)]
+            shard = np.searchsorted(cuts, batch.column(0).fill_null(-1 << 63).to_numpy()).astype(np.int32)
             coded = [encode_numbers(rank[x]) for x in ids]
             yield pa.record_batch([
-                batch.column(0), pa.array([len(x) for x in ids], pa.int64()),
+                pa.array(shard), batch.column(0), pa.array([len(x) for x in ids], pa.int64()),
                 pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary()),
-            ], names=["doc_id", "n_tokens", "control", "data"])
+            ], names=["shard", "doc_id", "n_tokens", "control", "data"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, before = TaskContext.get().partitionId(), 0
+        before = 0
         for batch in batches:
-            sizes = batch.column(1).to_numpy()
+            sizes = batch.column(2).to_numpy()
             starts = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())
-            yield pa.record_batch([pa.array(np.full(len(sizes), shard, dtype=np.int32)), pa.array(starts),
-                                   *batch.columns], names=["shard", "shard_start", *batch.schema.names])
+            yield pa.record_batch([*batch.columns, pa.array(starts)], names=[*batch.schema.names, "shard_start"])
 
-    fields = "doc_id bigint, n_tokens bigint, control binary, data binary"
-    ordered = tokenized.mapInArrow(encode, fields).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(place, f"shard int, shard_start bigint, {fields}").write.option(
+    fields = "shard int, doc_id bigint, n_tokens bigint, control binary, data binary"
+    ordered = texts.mapInArrow(encode, fields).repartitionById(len(cuts) + 1, "shard").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(place, f"{fields}, shard_start bigint").write.option(
         "compression", "zstd").parquet(f"{path}/documents")
 
 
@@ -118,7 +131,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     unsigned 32-bit integers.
     """
     by_rank = np.array([r.id for r in spark.read.parquet(f"{path}/ranking").orderBy("rank").collect()], dtype="<u4")
-    files = spark.read.parquet(f"{path}/documents")
+    files = spark.read.parquet(f"{path}/documents").select(
+        "shard", "shard_start", "doc_id", "n_tokens", "control", "data")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
