@@ -1,4 +1,4 @@
-"""MinHash fingerprints of documents, their likeness, and near copies by signature bands.
+"""MinHash fingerprints of documents and their likeness.
 
 A text's shingles of five words are hashed from its bytes in numpy.  The fingerprint keeps,
 for each of many universal hash permutations, the least value over all shingles; the share
@@ -15,14 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.llm.common import saved
-from storeflow.llm.components import connected_components
-
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
-SIMILARITY = 0.8
-# Bands of five values: two texts of similarity 0.8 share one but in one case in 20,000.
-BAND_VALUES = 5
 _SHINGLES_AT_ONCE = 2048
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2 ** 64
 
