@@ -3,11 +3,15 @@
 A text's shingles of five words are hashed from its bytes in numpy.  The fingerprint keeps,
 for each of many universal hash permutations, the least value over all shingles; the share
 of equal values estimates the share of common shingles.
+
+Near duplicates are found by bands: documents whose fingerprints agree in all values of some
+band are candidates, and their shingles are then compared exactly.
 """
 
 from __future__ import annotations
 
 import functools
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,8 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.llm.common import saved
+from storeflow.llm.components import connected_components
+
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
+# Two texts that share 0.8 of their shingles miss each other in all bands once in 20,000 times.
+BANDS, BAND_ROWS = 25, 5
+LIKENESS = 0.8
+# Documents of a group whose shingles one task holds at once.
+GROUP_ROWS = 256
 _SHINGLES_AT_ONCE = 2048
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2 ** 64
 
@@ -158,3 +170,151 @@ def fingerprint_documents(docs: DataFrame, n_blocks: int | None = None) -> DataF
             .sortWithinPartitions("block", "follows", F.desc("doc_id")).mapInArrow(
         run, "doc_id bigint, n_chars bigint, edited string, fingerprint string, edited_fingerprint string, "
              "near_edited double, near_next double"))
+
+
+def _bands(docs: DataFrame, width: int) -> DataFrame:
+    """(doc_id, same, bands): a digest of a text's set of shingles, and one hash for each band."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same, bands = [], np.zeros((len(batch), BANDS), dtype=np.uint64)
+            for row, text in enumerate(batch.column(1)):
+                text = text.as_py() or b""
+                same.append(hashlib.blake2b(np.unique(shingles(text, width)), digest_size=16).digest())
+                values = signature(text, width)[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
+                bands[row] = np.arange(BANDS)
+                for i in range(BAND_ROWS):
+                    bands[row] = _mixed(bands[row] * np.uint64(_BASE) + values[:, i])
+            ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * BANDS)
+            yield pa.record_batch([
+                batch.column(0), pa.array(same, pa.binary()),
+                pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64)))],
+                names=["doc_id", "same", "bands"])
+
+    return docs.mapInArrow(run, "doc_id bigint, same binary, bands array<bigint>")
+
+
+def _alike(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    """Whether two sorted sets share ``least`` of their union; empty sets are alike."""
+    if min(len(a), len(b)) < least * max(len(a), len(b)):
+        return False
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return common >= least * (len(both) - common)
+
+
+class _Group:
+    """Documents compared with each other, unless links already connect them."""
+
+    def __init__(self, least: float):
+        self.least = least
+        self.parent: dict[int, int] = {}
+        self.held: dict[tuple[int, bytes], tuple[int, int, int, np.ndarray]] = {}
+
+    def root(self, part: int) -> int:
+        while self.parent.setdefault(part, part) != part:
+            part = self.parent[part]
+        return part
+
+    def add(self, doc_id: int, part: int, piece: int, across: bool, found: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links of one more document.  With ``across``, only other pieces are compared."""
+        for other, its_part, its_piece, its_set in self.held.values():
+            mine, its = self.root(part), self.root(its_part)
+            if mine != its and not (across and piece == its_piece) and _alike(found, its_set, self.least):
+                self.parent[mine] = its
+                yield doc_id, other
+        self.held.setdefault((doc_id, hashlib.blake2b(found).digest()), (doc_id, part, piece, found))
+
+
+def _links(groups: DataFrame, docs: DataFrame, width: int, least: float) -> DataFrame:
+    """(u, v) links that connect whatever is alike within each group.
+
+    ``groups`` has the group's name in ``bucket``, ``low`` and ``high``, and for each member
+    ``doc_id``, ``part`` (equal for documents known to be connected) and ``piece``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, group = None, None
+        for batch in batches:
+            links = []
+            for *now, doc_id, part, piece, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if now != name:
+                    name, group = now, _Group(least)
+                links += group.add(doc_id, part, piece, now[1] != now[2], np.unique(shingles(text, width)))
+            u, v = zip(*links) if links else ((), ())
+            yield pa.record_batch([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["u", "v"])
+
+    name = ["bucket", "low", "high"]
+    return (docs.join(saved(groups, "minhash_groups"), "doc_id")
+            .select(*name, "doc_id", "part", "piece", "text")
+            .repartition(*name).sortWithinPartitions(*name, "doc_id").mapInArrow(run, "u bigint, v bigint"))
+
+
+def _stars(shared: DataFrame) -> DataFrame:
+    """Every document beside the first one of each of its buckets, in groups of bounded size."""
+    pairs = shared.where("doc_id > first").select("first", "doc_id").distinct()
+    sizes = pairs.groupBy("first").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("pieces"))
+    around = pairs.join(sizes, "first").select(
+        "first", F.pmod(F.xxhash64("doc_id"), "pieces").alias("low"), "doc_id")
+    middle = sizes.select("first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1)).alias("low"),
+                          F.col("first").alias("doc_id"))
+    return around.union(middle).select(
+        F.col("first").alias("bucket"), "low", F.col("low").alias("high"), "doc_id",
+        F.col("doc_id").alias("part"), F.col("low").alias("piece"))
+
+
+def _unconnected(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """What the stars left apart in a bucket, in pairs of pieces.
+
+    The part of the bucket's first document may be huge, but is already connected: its pieces
+    meet only those of the other documents.
+    """
+    part = F.coalesce("root", "doc_id")
+    placed = shared.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", part.alias("part"), (F.col("doc_id") == F.col("first")).alias("leads"))
+    mixed = placed.groupBy("bucket").agg(
+        F.max(F.when(F.col("leads"), F.col("part"))).alias("main"), F.count("*").alias("n"),
+        F.min("part").alias("least"), F.max("part").alias("most"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members")).where("least < most")
+    # Bands often repeat a bucket with the same members.
+    mixed = mixed.groupBy("n", "members").agg(F.min_by("main", "bucket").alias("main"), F.min("bucket").alias("bucket"))
+    rows = placed.join(mixed.select("bucket", "main"), "bucket").withColumn("rest", F.col("part") != F.col("main"))
+    sizes = rows.groupBy("bucket").agg(
+        F.ceil(F.count_if(~F.col("rest")) / GROUP_ROWS).alias("ahead"),
+        F.ceil(F.count_if("rest") / GROUP_ROWS).alias("behind"))
+    piece = F.when(F.col("rest"), F.col("ahead") + F.pmod(F.xxhash64("doc_id"), "behind")).otherwise(
+        F.pmod(F.xxhash64("doc_id"), "ahead"))
+    begin = F.when(F.col("rest"), F.lit(0)).otherwise(F.col("ahead"))
+    return (rows.join(sizes, "bucket").withColumn("piece", piece)
+            .withColumn("other", F.explode(F.sequence(begin, F.col("ahead") + F.col("behind") - 1)))
+            .select("bucket", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"),
+                    "doc_id", "part", "piece"))
+
+
+def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float = LIKENESS) -> DataFrame:
+    """(doc_id, component_id) of every document.
+
+    Documents link when they share at least ``least`` of the union of their shingles of
+    ``width`` words; ``component_id`` is the smallest doc_id reachable over links, the
+    document's own included.  Texts without words, NULL among them, link to each other.
+    Rows without a doc_id are left out.  Rows that repeat a doc_id are one document, linked
+    by any of its texts, and give one row.  Other columns are not looked at, and an empty
+    table gives an empty one.
+
+    Equal sets of shingles are joined first.  Of the others, each document is compared with
+    the first one of every bucket (documents that agree in a band), which connects crowded
+    groups in few comparisons; then whatever is still apart within a bucket is compared.
+    """
+    docs = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    prints = saved(_bands(docs, width), "minhash")
+    distinct = prints.groupBy("same").agg(F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"))
+    copies = prints.select("doc_id", "same").join(distinct.select("same", "first"), "same").where(
+        "doc_id > first").select(F.col("doc_id").alias("u"), F.col("first").alias("v"))
+    banded = distinct.select(F.col("first").alias("doc_id"), F.explode("bands").alias("bucket"))
+    crowded = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
+        "first < last").drop("last")
+    shared = saved(banded.join(saved(crowded, "minhash_buckets"), "bucket").distinct(), "minhash_shared")
+    links = saved(copies.union(_links(_stars(shared), docs, width, least)), "minhash_links")
+    more = _links(_unconnected(shared, connected_components(links)), docs, width, least)
+    roots = connected_components(links.union(more))
+    return prints.select("doc_id").distinct().join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("root", "doc_id").alias("component_id"))

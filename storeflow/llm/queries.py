@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.llm import byte_model, minhash, mixing, packing, quality, secrets, simhash, site_quality, token_files
-from storeflow.llm.common import read_corpus
+from storeflow.llm.common import read_corpus, saved
 from storeflow.llm.tokens import read_tokenizer
 from storeflow.session import fresh_output_dir
 
@@ -71,10 +71,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MinHash fingerprints of every document and of an edit of it, and how alike they are."""
-    return minhash.fingerprint_documents(read_corpus(spark, data_dir)).select(
+    """MinHash fingerprints of every document and of an edit of it, how alike they are, and
+    the group of near duplicates that the document is in."""
+    docs = read_corpus(spark, data_dir)
+    groups = saved(minhash.near_duplicates(docs), "minhash_groups")
+    return minhash.fingerprint_documents(docs).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-        "near_edited", "near_next")
+        "near_edited", "near_next").join(groups, "doc_id")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
