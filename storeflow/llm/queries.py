@@ -75,9 +75,9 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     the group of near duplicates that the document is in."""
     docs = read_corpus(spark, data_dir)
     groups = saved(minhash.near_duplicates(docs), "minhash_groups")
-    return minhash.fingerprint_documents(docs).select(
+    return minhash.fingerprint_documents(docs, groups=groups).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-        "near_edited", "near_next").join(groups, "doc_id")
+        "near_edited", "near_next", "component_id")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
