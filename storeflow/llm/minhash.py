@@ -99,7 +99,7 @@ def fingerprint(least: np.ndarray) -> str:
 
 
 def with_next(docs: DataFrame, n_blocks: int) -> DataFrame:
-    """``docs`` dealt to blocks of consecutive doc_ids: (block, follows, doc_id, text).
+    """``docs`` dealt to blocks of consecutive doc_ids: block and follows beside their columns.
 
     In descending order of doc_id within a block, every document but the last is followed by
     the next one of the whole table; the last, marked ``follows``, is the first of another
@@ -128,48 +128,58 @@ def with_next(docs: DataFrame, n_blocks: int) -> DataFrame:
             block = np.concatenate([np.searchsorted(cuts, doc_ids), [closes[i] for i in doc_ids[again].tolist()]])
             yield pa.record_batch([
                 pa.array(block.astype(np.int64)), pa.array(np.arange(len(rows)) >= len(doc_ids)),
-                *[c.take(pa.array(rows)) for c in batch.columns]], names=["block", "follows", "doc_id", "text"])
+                *[c.take(pa.array(rows)) for c in batch.columns]], names=["block", "follows", *batch.schema.names])
 
-    return docs.mapInArrow(deal, "block bigint, follows boolean, doc_id bigint, text string")
+    return docs.mapInArrow(deal, "block bigint, follows boolean, doc_id bigint, text string, component_id bigint")
 
 
-def fingerprint_documents(docs: DataFrame, n_blocks: int | None = None) -> DataFrame:
+def fingerprint_documents(
+        docs: DataFrame, n_blocks: int | None = None, groups: DataFrame | None = None) -> DataFrame:
     """Fingerprints of all documents and of an edit of each, with their likeness.
 
     The edit replaces the second half of a text, rounded down, by as many characters from
     the start of the next document, or all it has; the next document has the next smaller
     doc_id, and after the last comes the first.  Returns doc_id, n_chars, edited (the text),
-    fingerprint, edited_fingerprint, near_edited and near_next.  A NULL text is empty;
-    texts without words are alike.  Rows without a doc_id are left out, as they have no
+    fingerprint, edited_fingerprint, near_edited, near_next and component_id, which comes
+    from ``groups``, the result of ``near_duplicates``, and is NULL without it.  A NULL text
+    is empty; texts without words are alike.  Rows without a doc_id are left out, as they have no
     place in the order; of rows that repeat a doc_id each is returned, in any order.  Other
     columns are not looked at, and an empty table gives an empty one.
     """
     docs = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+        F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"),
+        F.lit(None).cast("bigint").alias("component_id"))
+    if groups is not None:  # they travel as rows without a text, so wide rows need no join
+        docs = docs.union(groups.select("doc_id", F.lit(None).cast("string"), "component_id"))
     n_blocks = n_blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        last, group = None, (None, None)
         for batch in batches:
             out = []
-            for block, follows, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                now = (block, doc_id, text, signature(text.encode()), follows)
+            for block, follows, doc_id, text, component_id in zip(*(c.to_pylist() for c in batch.columns)):
+                if text is None:
+                    group = doc_id, component_id
+                    continue
+                now = (block, doc_id, text, signature(text.encode()), follows,
+                       component_id if group[0] != doc_id else group[1])
                 if last and last[0] == block and not last[4]:
                     half = len(last[2]) // 2
                     edited = last[2][:len(last[2]) - half] + text[:half]
                     changed = signature(edited.encode())
                     out.append((last[1], len(last[2]), edited, fingerprint(last[3]), fingerprint(changed),
-                                likeness(last[3], changed), likeness(last[3], now[3])))
+                                likeness(last[3], changed), likeness(last[3], now[3]), last[5]))
                 last = now
             yield pa.record_batch([pa.array(c, t) for c, t in zip(
-                zip(*out) if out else [[]] * 7, (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(),
-                                                 pa.float64(), pa.float64()))],
-                names=["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+                zip(*out) if out else [[]] * 8, (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(),
+                                                 pa.float64(), pa.float64(), pa.int64()))],
+                names=["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+                       "component_id"])
 
     return (with_next(docs, n_blocks).repartition(n_blocks, "block")
-            .sortWithinPartitions("block", "follows", F.desc("doc_id")).mapInArrow(
+            .sortWithinPartitions("block", "follows", F.desc("doc_id"), F.col("text").isNotNull()).mapInArrow(
         run, "doc_id bigint, n_chars bigint, edited string, fingerprint string, edited_fingerprint string, "
-             "near_edited double, near_next double"))
+             "near_edited double, near_next double, component_id bigint"))
 
 
 def _bands(docs: DataFrame, width: int) -> DataFrame:
@@ -306,14 +316,13 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float =
     docs = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     prints = saved(_bands(docs, width), "minhash")
-    distinct = prints.groupBy("same").agg(F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"))
-    copies = prints.select("doc_id", "same").join(distinct.select("same", "first"), "same").where(
-        "doc_id > first").select(F.col("doc_id").alias("u"), F.col("first").alias("v"))
-    banded = distinct.select(F.col("first").alias("doc_id"), F.explode("bands").alias("bucket"))
+    firsts = prints.groupBy("same").agg(F.min("doc_id").alias("first"))
+    copies = saved(prints.select("doc_id", "same").join(firsts, "same").where("doc_id > first"), "minhash_copies")
+    banded = prints.join(copies, ["doc_id", "same"], "left_anti").select("doc_id", F.explode("bands").alias("bucket"))
     crowded = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
         "first < last").drop("last")
     shared = saved(banded.join(saved(crowded, "minhash_buckets"), "bucket").distinct(), "minhash_shared")
-    links = saved(copies.union(_links(_stars(shared), docs, width, least)), "minhash_links")
+    links = saved(_links(_stars(shared), docs, width, least).union(copies.select("doc_id", "first")), "minhash_links")
     more = _links(_unconnected(shared, connected_components(links)), docs, width, least)
     roots = connected_components(links.union(more))
     return prints.select("doc_id").distinct().join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
