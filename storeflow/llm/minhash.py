@@ -77,9 +77,9 @@ def shingles(text: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
     return _mixed(found)
 
 
-def signature(text: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
-    """The least value of every permutation; all ones for a text without words."""
-    found = (shingles(text, width) >> np.uint64(32)).astype(np.uint32)
+def signature(found: np.ndarray) -> np.ndarray:
+    """The least value of every permutation over a text's shingles; all ones where it has none."""
+    found = (found >> np.uint64(32)).astype(np.uint32)
     least = np.full(PERMUTATIONS, 0xFFFFFFFF, dtype=np.uint32)
     for first in range(0, len(found), _SHINGLES_AT_ONCE):
         some = _FACTORS[:, None] * found[None, first:first + _SHINGLES_AT_ONCE]
@@ -161,12 +161,12 @@ def fingerprint_documents(
                 if text is None:
                     group = doc_id, component_id
                     continue
-                now = (block, doc_id, text, signature(text.encode()), follows,
+                now = (block, doc_id, text, signature(shingles(text.encode())), follows,
                        component_id if group[0] != doc_id else group[1])
                 if last and last[0] == block and not last[4]:
                     half = len(last[2]) // 2
                     edited = last[2][:len(last[2]) - half] + text[:half]
-                    changed = signature(edited.encode())
+                    changed = signature(shingles(edited.encode()))
                     out.append((last[1], len(last[2]), edited, fingerprint(last[3]), fingerprint(changed),
                                 likeness(last[3], changed), likeness(last[3], now[3]), last[5]))
                 last = now
@@ -188,9 +188,9 @@ def _bands(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             same, bands = [], np.zeros((len(batch), BANDS), dtype=np.uint64)
             for row, text in enumerate(batch.column(1)):
-                text = text.as_py() or b""
-                same.append(hashlib.blake2b(np.unique(shingles(text, width)), digest_size=16).digest())
-                values = signature(text, width)[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
+                found = shingles(text.as_py() or b"", width)
+                same.append(hashlib.blake2b(np.unique(found), digest_size=16).digest())
+                values = signature(found)[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
                 bands[row] = np.arange(BANDS)
                 for i in range(BAND_ROWS):
                     bands[row] = _mixed(bands[row] * np.uint64(_BASE) + values[:, i])
