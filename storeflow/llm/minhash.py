@@ -323,7 +323,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float =
         "first < last").drop("last")
     shared = saved(banded.join(saved(crowded, "minhash_buckets"), "bucket").distinct(), "minhash_shared")
     links = saved(_links(_stars(shared), docs, width, least).union(copies.select("doc_id", "first")), "minhash_links")
-    more = _links(_unconnected(shared, connected_components(links)), docs, width, least)
-    roots = connected_components(links.union(more))
+    roots = connected_components(links)
+    more = _links(_unconnected(shared, roots), docs, width, least)
+    roots = connected_components(more.union(roots))
     return prints.select("doc_id").distinct().join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("root", "doc_id").alias("component_id"))
