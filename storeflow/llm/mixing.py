@@ -7,18 +7,14 @@ document is drawn with the probability that its combination's fitted sum asks fo
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
-from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.llm.common import words_of
+from storeflow.llm.common import saved, words_of
 
-# Values without a target share are one group.
-OTHER = "other"
 PASSES, TOLERANCE = 1000, 1e-9
 
 # Topics by what a text contains; the first that matches counts.
@@ -90,34 +86,37 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], share: floa
     column's other values, a NULL text has no tokens, and an empty table stays empty.
     """
     columns = list(targets)
-    groups = {c: [*targets[c], OTHER] for c in columns}
     marked = docs.withColumn("tokens", F.size(words_of(F.col("text"))).cast("bigint"))
-    place = [F.coalesce(F.when(F.array_contains(F.array(*map(F.lit, targets[c])), F.col(c)),
-                               F.col(c)), F.lit(OTHER)).alias(c) for c in columns]
+    # Groups are numbered in the order of their targets; 0 holds all values without one.
+    place = [F.coalesce(F.array_position(F.array(*map(F.lit, targets[c])).cast("array<string>"), F.col(c)),
+                        F.lit(0)).cast("int").alias(c) for c in columns]
     # At most one row for each combination of the values named in ``targets``.
     cells = marked.select("tokens", *place).groupBy(*columns).agg(F.sum("tokens").alias("tokens")).collect()
-    tokens = np.zeros([len(groups[c]) for c in columns])
+    tokens = np.zeros([len(targets[c]) + 1 for c in columns])
     for row in cells:
-        tokens[tuple(groups[c].index(row[c]) for c in columns)] = row["tokens"]
-    wanted = [np.array([*targets[c].values(), max(0.0, 1 - sum(targets[c].values()))]) for c in columns]
+        tokens[tuple(row[c] for c in columns)] = row["tokens"]
+    wanted = [np.array([max(0.0, 1 - sum(targets[c].values())), *targets[c].values()]) for c in columns]
     chance = draw_probabilities(tokens, rake(tokens, wanted), share)
-    names = ["|".join(names) for names in product(*groups.values())]
-    table = F.from_json(F.lit(json.dumps(dict(zip(names, chance.ravel().tolist())))), "map<string,double>")
+    table = F.split(F.lit(",".join(map(repr, chance.ravel().tolist()))), ",").cast("array<double>")
+    cell = F.lit(0)
+    for column, size in zip(place, tokens.shape):
+        cell = cell * size + column
     luck = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
-    return marked.withColumn("probability", F.coalesce(F.element_at(
-        table, F.concat_ws("|", *place)), F.lit(0.0))).withColumn("drawn", luck < F.col("probability"))
+    return marked.withColumn("probability", F.get(table, cell)).withColumn("drawn", luck < F.col("probability"))
 
 
 def even_targets(docs: DataFrame, columns: tuple[str, ...], power: float = 0.7,
                  most: int = 1000) -> dict[str, dict[str, float]]:
     """Targets that lift small groups: each value's share of documents to a power below one.
 
-    The ``most`` largest values of each column get a share of their own.
+    The ``most`` largest values of each column get a share of their own.  The shares of NULL
+    and of all smaller values are left over, for ``mix`` to give to them together.
     """
     targets = {}
     for column in columns:
-        counts = docs.where(F.col(column).isNotNull()).groupBy(column).count().orderBy(
-            F.desc("count"), column).limit(most).collect()
-        weights = {r[0]: r[1] ** power for r in counts}
-        targets[column] = {k: w / sum(weights.values()) for k, w in weights.items()}
+        counts = saved(docs.groupBy(F.col(column).alias("value")).count().withColumn(
+            "weight", F.pow("count", F.lit(power))), "value_counts")
+        total = counts.agg(F.sum("weight")).first()[0]
+        largest = counts.where("value IS NOT NULL").orderBy(F.desc("count"), "value").limit(most).collect()
+        targets[column] = {r["value"]: r["weight"] / total for r in largest}
     return targets
