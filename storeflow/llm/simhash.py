@@ -15,7 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -50,18 +50,23 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > n, bitorder="little").view("<u8")[0])
 
 
+def _digest(text: Column) -> Column:
+    """Equal for equal texts only; NULL counts as the empty text."""
+    return F.md5(F.coalesce(text.cast("binary"), F.lit(b"")))
+
+
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) of every document; fp holds the 64 bits as a bigint."""
+    """(doc_id, digest, fp) of every document; fp holds the 64 bits as a bigint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((fingerprint(t.as_py() or b"", width) for t in batch.column(1)),
+            found = np.fromiter((fingerprint(t.as_py() or b"", width) for t in batch.column(2)),
                                 dtype="<u8", count=batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(found.view("<i8"))],
-                                  names=["doc_id", "fp"])
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found.view("<i8"))],
+                                  names=["doc_id", "digest", "fp"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(
-        run, "doc_id bigint, fp bigint")
+    return docs.select(F.col("doc_id").cast("bigint"), _digest(F.col("text")).alias("digest"),
+                       F.col("text").cast("binary")).mapInArrow(run, "doc_id bigint, digest string, fp bigint")
 
 
 def _tiles(nodes: DataFrame, n_tiles: int) -> DataFrame:
@@ -137,6 +142,12 @@ def near_edges(nodes: DataFrame, radius: int = RADIUS) -> DataFrame:
     return work.select("fps", "others").mapInArrow(run, "u bigint, v bigint")
 
 
+def _with_roots(nodes: DataFrame, radius: int) -> DataFrame:
+    """``nodes``, one for each distinct fp, with the ``root`` that names their group."""
+    roots = connected_components(near_edges(nodes, radius)).select(F.col("node").alias("fp"), "root")
+    return nodes.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -146,10 +157,9 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = R
     are returned as often as they occur; a NULL ``doc_id`` names no component.  Other
     columns are not looked at.  An empty table gives an empty one.
     """
-    prints = saved(fingerprints(docs, width), "simhash")
+    prints = saved(fingerprints(docs, width).drop("digest"), "simhash")
     nodes = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "simhash_nodes")
-    roots = connected_components(near_edges(nodes, radius)).select(F.col("node").alias("fp"), "root")
-    placed = nodes.join(roots, "fp", "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+    placed = _with_roots(nodes, radius)
     named = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     classes = placed.join(named, "root").select("fp", "component_id")
     return prints.join(classes, "fp").select(
@@ -157,7 +167,14 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = R
 
 
 def without_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one of smallest id."""
-    first = near_duplicates(docs, width, radius).where(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one row of each group of near duplicates, one of the smallest id.
+
+    Missing ids come last.  Ids may repeat: rows are told apart by id and text.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first")
+    nodes = saved(fingerprints(docs, width).groupBy("fp").agg(first), "simhash_nodes")
+    kept = _with_roots(nodes, radius).groupBy("root").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("_kept_id"), F.col("first.digest").alias("_kept_digest"))
+    return docs.withColumn("_digest", _digest(F.col("text"))).join(
+        kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest")),
+        "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
