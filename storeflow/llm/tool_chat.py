@@ -40,31 +40,31 @@ def _valid(name: Column, arguments: Column, tools: Mapping[str, Mapping]) -> Col
 
 
 def _levels(calls: DataFrame, uses: DataFrame) -> DataFrame:
-    """(conv_id, id, at, level) of every call: ``at`` is the latest turn among the call and all
-    it uses, and ``level`` is above that of each call it uses.
+    """(call, at, level) of every call: ``at`` is the latest turn among the call and all it
+    uses, and ``level`` is above that of each call it uses.
 
     Calls that use nothing are placed first; each pass places those that use placed ones only.
     Calls that use each other in a circle are never placed and keep their turn and no level.
     """
-    waiting = uses.select("conv_id", "id").distinct()
-    placed = calls.join(waiting, ["conv_id", "id"], "left_anti").select(
-        "conv_id", "id", F.col("turn").alias("at"), F.lit(0).alias("level"))
+    waiting = uses.select("call").distinct()
+    placed = calls.join(waiting, "call", "left_anti").select(
+        "call", F.col("turn").alias("at"), F.lit(0).alias("level"))
     open_uses = saved(uses, "chat_uses")
     placed = saved(placed, "chat_levels")
-    turns = calls.select("conv_id", "id", "turn")
+    turns = calls.select("call", "turn")
     while open_uses.take(1):
-        found = placed.select("conv_id", F.col("id").alias("used"), "at", "level")
-        ready = open_uses.join(found, ["conv_id", "used"], "left").groupBy("conv_id", "id").agg(
+        found = placed.select(F.col("call").alias("used"), "at", "level")
+        ready = open_uses.join(found, "used", "left").groupBy("call").agg(
             F.max("at").alias("at"), (F.max("level") + 1).alias("level"),
             F.bool_and(F.col("level").isNotNull()).alias("ready")).where("ready").drop("ready")
-        new = saved(ready.join(turns, ["conv_id", "id"]).select(
-            "conv_id", "id", F.greatest("at", "turn").alias("at"), "level"), "chat_levels")
+        new = saved(ready.join(turns, "call").select(
+            "call", F.greatest("at", "turn").alias("at"), "level"), "chat_levels")
         if not new.take(1):
             break
-        open_uses = saved(open_uses.join(new, ["conv_id", "id"], "left_anti"), "chat_uses")
+        open_uses = saved(open_uses.join(new, "call", "left_anti"), "chat_uses")
         placed = placed.union(new)
-    stuck = open_uses.select("conv_id", "id").distinct().join(turns, ["conv_id", "id"]).select(
-        "conv_id", "id", F.col("turn").alias("at"), F.lit(None).cast("int").alias("level"))
+    stuck = open_uses.select("call").distinct().join(turns, "call").select(
+        "call", F.col("turn").alias("at"), F.lit(None).cast("int").alias("level"))
     return placed.union(stuck)
 
 
@@ -80,41 +80,51 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     "answered", "unanswered", "invalid" (arguments do not fit the schema) or "circular"; and
     for results "linked" or "orphan".  JSON keys are sorted and without spaces.
 
-    Of calls that repeat an identifier in a conversation the earliest counts, and so for
-    results.  Calls without an identifier are unanswered; a NULL text is written as null.
+    Every call and every result has its row.  Where calls of a conversation repeat an
+    identifier, results link to the earliest call, and the others are unanswered; where results
+    repeat one, those of the earliest turn link, and the others are orphans.  Calls and results
+    without an identifier or a conversation link to nothing.  A NULL text is written as null.
     Other columns are not looked at, and an empty table gives an empty one.
     """
     messages = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
     calls = saved(
         messages.select("conv_id", "turn", F.inline("tool_calls").alias("id", "name", "arguments"))
-        .groupBy("conv_id", F.coalesce("id", F.lit("")).alias("id"))
-        .agg(F.min(F.struct("turn", "name", "arguments")).alias("first")).select("conv_id", "id", "first.*"), "chat_calls")
-    results = messages.where("role = 'tool'").groupBy(
-        "conv_id", F.coalesce("tool_call_id", F.lit("")).alias("id")).agg(
-        F.min(F.struct("turn", "text")).alias("result"))
-
+        .withColumn("id", F.coalesce("id", F.lit(""))).withColumn("call", F.monotonically_increasing_id()), "chat_calls")
+    results = messages.where("role = 'tool'").select(
+        "conv_id", "turn", "text", F.coalesce("tool_call_id", F.lit("")).alias("id"))
+    can_link = F.col("conv_id").isNotNull() & (F.col("id") != "")
+
+    # The call that each identifier means.
+    named = calls.where(can_link).groupBy("conv_id", "id").agg(
+        F.min(F.struct("turn", "call")).alias("first")).select("conv_id", "id", "first.call")
     used = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"]+)"'), 1)))
-    uses = calls.select("conv_id", "id", used.alias("used")).join(
-        calls.select("conv_id", F.col("id").alias("used")), ["conv_id", "used"])
-    levels = _levels(calls, uses.select("conv_id", "id", "used"))
+    uses = calls.select("conv_id", "call", used.alias("id")).join(
+        named.withColumnRenamed("call", "used"), ["conv_id", "id"]).select("call", "used")
+    levels = saved(_levels(calls, uses), "chat_places")
+    answers = results.where(can_link).groupBy("conv_id", "id").agg(F.min(F.struct("turn")).alias("answer"))
+    links = saved(named.join(answers, ["conv_id", "id"]).join(levels, "call"), "chat_links")
 
     parsed = F.try_parse_json("arguments")
-    linked = (calls.join(levels, ["conv_id", "id"]).hint("shuffle_hash")
-              .join(results.hint("shuffle_hash"), ["conv_id", "id"], "full"))
-    is_call, answered = F.col("turn").isNotNull(), F.col("result").isNotNull() & (F.col("id") != "")
     status = (F.when(F.col("level").isNull(), "circular").when(~_valid(F.col("name"), parsed, tools), "invalid")
-              .when(answered, "answered").otherwise("unanswered"))
-    call = F.struct(F.lit(0).alias("part"), status.alias("status"), F.to_json(F.struct(
-        F.coalesce(parsed, F.to_variant_object(F.struct("arguments"))).alias("arguments"),
-        "id", "name"), {"ignoreNullFields": "false"}).alias("line"))
-    result = F.struct(F.lit(1).alias("part"), F.when(is_call & answered, "linked").otherwise("orphan").alias("status"),
-                      F.to_json(F.struct(F.col("result.text").alias("content"), F.lit("tool").alias("role"),
-                                         F.col("id").alias("tool_call_id")), {"ignoreNullFields": "false"}).alias("line"))
-    both = F.array_compact(F.array(F.when(is_call, call), F.when(F.col("result").isNotNull(), result)))
-    tool_rows = linked.select("conv_id", F.coalesce("at", "result.turn").alias("at"), F.lit(1).alias("step"),
-                              F.coalesce("level", F.lit(0)).alias("level"), "id", F.inline(both))
+              .when(F.col("answered"), "answered").otherwise("unanswered"))
+    call_rows = calls.join(levels, "call").join(
+        links.select("call", F.lit(True).alias("answered")), "call", "left").select(
+        "conv_id", "at", F.lit(1).alias("step"), F.coalesce("level", F.lit(0)).alias("level"), "id",
+        F.lit(0).alias("part"), status.alias("status"), F.to_json(F.struct(
+            F.coalesce(parsed, F.to_variant_object(F.struct("arguments"))).alias("arguments"),
+            "id", "name"), {"ignoreNullFields": "false"}).alias("line"))
+    # Results that cannot link are spread by their turns and texts instead of sharing one key.
+    spread = F.when(can_link, F.lit(0)).otherwise(F.xxhash64("turn", "text"))
+    linked = F.col("answer").isNotNull() & F.struct("turn").eqNullSafe(F.col("answer"))
+    result_rows = results.withColumn("spread", spread).join(
+        links.withColumn("spread", F.lit(0).cast("bigint")), ["conv_id", "id", "spread"], "left").select(
+        "conv_id", F.when(linked, F.col("at")).otherwise(F.col("turn")).alias("at"), F.lit(1).alias("step"),
+        F.when(linked, F.coalesce("level", F.lit(0))).otherwise(0).alias("level"), "id", F.lit(1).alias("part"),
+        F.when(linked, "linked").otherwise("orphan").alias("status"), F.to_json(F.struct(
+            F.col("text").alias("content"), F.lit("tool").alias("role"), F.col("id").alias("tool_call_id")),
+            {"ignoreNullFields": "false"}).alias("line"))
     plain = messages.where("role IS NULL OR role <> 'tool'").select(
         "conv_id", F.col("turn").alias("at"), F.lit(0).alias("step"), F.lit(0).alias("level"), F.lit("").alias("id"),
         F.lit(0).alias("part"), F.lit("message").alias("status"), F.to_json(F.struct(
             F.col("text").alias("content"), "role"), {"ignoreNullFields": "false"}).alias("line"))
-    return plain.unionByName(tool_rows)
+    return plain.unionByName(call_rows).unionByName(result_rows)

@@ -34,5 +34,27 @@ def test_chats_are_linked_and_ordered(spark):
         assert r.line == json.dumps(json.loads(r.line), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def test_missing_and_repeated_identifiers_lose_no_rows(spark):
+    def find(i, q):
+        return (i, "find", json.dumps({"q": q}))
+
+    # Made-up turns.
+    rows = [
+        (1, 0, "assistant", None, [find(None, "p"), find(None, "q"), find("a", "r")], None),
+        (1, 1, "tool", "one", None, "a"), (1, 1, "tool", "lost 1", None, None), (1, 1, "tool", "lost 2", None, None),
+        (1, 2, "assistant", None, [find("a", "s"), find(None, "$a")], None), (1, 3, "tool", "two", None, "a"),
+        (None, 0, "assistant", None, [find("a", "t")], None), (None, 1, "tool", "three", None, "a"),
+        (2, None, "assistant", None, [find("a", "u")], None), (2, None, "tool", "four", None, "a"),
+    ]
+    found = format_chats(spark.createDataFrame(rows, SCHEMA), TOOLS).where("step = 1").collect()
+    lines = [(r, json.loads(r.line)) for r in found]
+    assert sorted((x["arguments"]["q"], r.status) for r, x in lines if r.part == 0) == [
+        ("$a", "unanswered"), ("p", "unanswered"), ("q", "unanswered"), ("r", "answered"), ("s", "unanswered"),
+        ("t", "unanswered"), ("u", "answered")]
+    assert sorted((x["content"], r.status) for r, x in lines if r.part == 1) == [
+        ("four", "linked"), ("lost 1", "orphan"), ("lost 2", "orphan"), ("one", "linked"), ("three", "orphan"),
+        ("two", "orphan")]
+
+
 def test_no_messages(spark):
     assert format_chats(spark.createDataFrame([], SCHEMA), TOOLS).collect() == []
