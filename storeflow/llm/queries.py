@@ -11,12 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeflow.llm import byte_model, minhash, mixing, packing, quality, secrets, simhash, site_quality, token_files
+from storeflow.llm import (
+    best_fit, byte_model, minhash, mixing, packing, quality, secrets, simhash, site_quality, token_files)
 from storeflow.llm.common import read_corpus, saved
 from storeflow.llm.tokens import read_tokenizer
 from storeflow.session import fresh_output_dir
 
-# Closes every document in token files, and in packed sequences.
+# Closes every document in token files and tight sequences, and in sequences packed in order.
 FILE_END, PACK_END = 2, 0
 
 
@@ -65,6 +66,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def tight_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents in as few sequences of 1024 tokens as possible, with checksums."""
+    return best_fit.pack_tightly(read_corpus(spark, data_dir), _tokenizer(), FILE_END).select(
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"),
+        F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near duplicates it is in."""
     return simhash.near_duplicates(read_corpus(spark, data_dir))
