@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from storeflow.llm.common import saved, words_of
 
 # Distinct conversations with a common beginning that one task may peel by itself.
-SUBTREE_ROWS = 1000
+SUBTREE_ROWS = 250
 # Parts into which the children of one node are dealt when they look up their parent.
 _SPREAD = 32
 

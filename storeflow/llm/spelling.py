@@ -3,9 +3,10 @@
 Words one letter apart are found through their rarest letter pairs.  One edit cannot touch two
 pairs of letters that do not overlap, so of two such pairs, a word's pivots, a word one edit
 away still has one.  Rare pairs first, it is among the first three of the two words whose
-third pair is the more frequent, so an index of those three yields all candidates.  The edit
-lies on one side of the pivot: seen from the other end of the word, the pivot keeps its place
-and all letters up to it are the same.  What the index finds is then compared letter by letter.
+third pair is the more frequent, so an index of those three yields all candidates.  An edit
+behind the first pivot leaves the word's start up to that pivot as it is; any other edit leaves
+the second pivot and all that follows.  So pivots are looked up with the letters that lie
+before or behind them, and what the index finds is compared letter by letter.
 """
 
 from __future__ import annotations
@@ -71,7 +72,9 @@ def pivots(places: list[int], costs: list[int]) -> tuple[int, int]:
 def _letter_pairs(words: DataFrame) -> DataFrame:
     """(part, from_start, length, word, n, last, pivot) for the rarest letter pairs of each word.
 
-    ``part`` is the word from one of its ends up to and including the pair.
+    ``part`` is the word from one of its ends up to and including the pair, and ``pivot`` is
+    true where it is to be looked up: for the first pivot from the start, for the second from
+    the end.
     """
     at = F.explode(F.sequence(F.lit(1), F.length("word") - 1))
     counts = words.select("word", at.alias("at")).groupBy(F.expr("substring(word, at, 2)").alias("gram")).count()
@@ -85,10 +88,10 @@ def _letter_pairs(words: DataFrame) -> DataFrame:
                 ranks = [order[word[i:i + 2]] for i in range(len(word) - 1)]
                 last = sorted(ranks)[_INDEXED - 1]
                 places = [i for i, rank in enumerate(ranks) if rank <= last]
-                chosen = pivots(places, [total[ranks[i]] for i in places])
+                first, second = pivots(places, [total[ranks[i]] for i in places])
                 for i, p in enumerate(places):
-                    rows.append((word[:p + 2], True, len(word), word, n, last, i in chosen))
-                    rows.append((word[p:], False, len(word), word, n, last, i in chosen))
+                    rows.append((word[:p + 2], True, len(word), word, n, last, i == first))
+                    rows.append((word[p:], False, len(word), word, n, last, i == second))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     schema = pa.schema([("part", pa.string()), ("from_start", pa.bool_()), ("length", pa.int32()), ("word", pa.string()),
