@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.operators import (
-    api, approx, campaigns, customers, explore, products, quality, reports, staging, trends)
+    api, approx, campaigns, catalogue, customers, explore, feedback, products, quality, reports, staging, trends)
 from storeflow.session import shared_dir
 from storeflow.sources.tables import load_store_tables
 
@@ -218,6 +218,31 @@ def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Products ---------------------------------------------------------------------------
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole catalogue in classes A, B and C by share of completed revenue."""
+    return catalogue.product_abc_classes(_tables(spark, data_dir))
+
+
+def price_elasticity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How units sold respond to the price charged, per clean category."""
+    return catalogue.price_elasticity_by_category(_tables(spark, data_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue change against the year before, split into volume, price and range of products."""
+    return catalogue.revenue_change_drivers(_tables(spark, data_dir))
+
+
+def verified_purchase_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings by reviewers who had bought the product against all others, per product."""
+    return feedback.verified_purchase_ratings(_tables(spark, data_dir))
+
+
+def review_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set bad reviews apart from good ones, per clean category."""
+    return feedback.review_complaint_terms(_tables(spark, data_dir))
+
+
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales facts per product id."""
     return products.product_performance(_tables(spark, data_dir))
@@ -327,6 +352,11 @@ def campaign_window_attribution(spark: SparkSession, data_dir: str) -> DataFrame
     return campaigns.campaign_window_attribution(_tables(spark, data_dir))
 
 
+def campaign_uplift_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per customer won by each campaign channel, against customers won without."""
+    return campaigns.campaign_uplift_by_cohort(_tables(spark, data_dir))
+
+
 # Quality ----------------------------------------------------------------------------
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,6 +442,19 @@ def incremental_order_load(spark: SparkSession, data_dir: str, out_dir: str | No
                 f"{folder}/orders")
 
 
+def backfill_missed_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orders that the high-water-mark load never reads, added to its order store."""
+    from storeflow.plans.backfill import backfill_missed_orders as backfill
+    folder = _folder(spark, out_dir, "order_load")
+    return backfill(spark, _tables(spark, data_dir).orders, f"{folder}/orders", f"{folder}/missed_orders")
+
+
+def build_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every order line with its order, product, customer and campaign, written as one table."""
+    from storeflow.plans.publish import build_sales_mart as build
+    return build(spark, _tables(spark, data_dir), _folder(spark, out_dir, "sales_mart"))
+
+
 def upsert_process_mark(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         process: str = "sync_orders", mark: str = "2026-06-30") -> DataFrame:
     """The control table after inserting or replacing one process's mark."""

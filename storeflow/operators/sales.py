@@ -1,10 +1,9 @@
 """The sales frames every report starts from.
 
-Orders and lines are re-sent verbatim now and then, so each key is kept once.
-Both feeds are partitioned by ``order_id`` exactly once: the deduplication of
-orders, the deduplication of lines and the lines-to-orders join then share that
-partitioning, and per-order aggregates need no further shuffle.  Dimension tables
-(products, campaigns) are joined by broadcast when they pass a size check.
+Orders and lines are re-sent verbatim now and then, so each key is kept once.  That takes one
+shuffle of the lines by their own key, and another by ``order_id`` brings them to their orders
+or sums them per order.  Dimension tables (products, campaigns) are joined by broadcast when
+they pass a size check.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 from storeflow.functions.dates import parse_date
 from storeflow.functions.money import line_margin, line_net
 from storeflow.model import DEFAULT_RULES, Rules
-from storeflow.operators.staging import stage_products
+from storeflow.operators.staging import stage_products, staged_country
+from storeflow.sources.tables import StoreTables
 
 # A dimension is broadcast only when it has at most this many rows.  The store's
 # catalogue tops out at 200,000 products and 2,000 campaigns.
@@ -111,8 +111,7 @@ def completed_lines(orders: DataFrame, order_items: DataFrame,
 def order_revenue(order_items: DataFrame) -> DataFrame:
     """``order_id, revenue, n_lines``: sum of non-NULL line nets per order (NULL if all NULL).
 
-    Computed from the lines alone, partitioned by order_id, so joining it back to
-    orders costs no shuffle of its own.
+    Computed from the lines alone and left partitioned by order_id, as orders are.
     """
     return unique_lines(order_items).groupBy("order_id").agg(
         F.sum("net").alias("revenue"), F.count("*").alias("n_lines"))
@@ -134,3 +133,34 @@ def lines_with_products(lines: DataFrame, products: DataFrame,
 def with_margin(lines_and_cost: DataFrame) -> DataFrame:
     """Adds ``margin`` = net - quantity x staged unit cost (expects ``unit_cost``)."""
     return lines_and_cost.withColumn("margin", line_margin())
+
+
+def join_spread(rows: DataFrame, other: DataFrame, on: str, row_key: str) -> DataFrame:
+    """Left join that keeps every row and spreads those without a key over all tasks.
+
+    A NULL key matches nothing, yet a plain join would send all such rows to one task.  A hot
+    key is split by adaptive execution.  ``row_key`` names a column that differs between rows.
+    """
+    spread = F.when(F.col(on).isNull(), F.pmod(F.hash(row_key), F.lit(9999)) + 1).otherwise(0)
+    return rows.withColumn("_spread", spread).join(other.withColumn("_spread", F.lit(0)), [on, "_spread"], "left").drop(
+        "_spread")
+
+
+def sales_mart(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every order line once, whatever its order's status, with all that reports group by.
+
+    Attributes of an unknown order, product, customer or campaign are NULL.  Customers and
+    campaigns join the orders, of which there are fewer than lines.
+    """
+    customers = staged_country(t.customers, rules)
+    campaigns = t.campaigns.select("campaign_id", F.col("channel").alias("campaign_channel"))
+    orders = unique_orders(t.orders, columns=("customer_id", "campaign_id", "order_date", "status", "payment_method"))
+    orders = join_spread(orders, customers, "customer_id", "order_id")
+    orders = join_dimension(orders, campaigns, "campaign_id", "left")
+    products = product_dimension(t.products, ("product_name", "category_clean", "unit_cost"), rules)
+    lines = join_spread(unique_lines(t.order_items).withColumnRenamed("unit_price", "charged"), orders, "order_id",
+                        "order_item_id")
+    return with_margin(join_dimension(lines, products, "product_id", "left")).select(
+        "order_item_id", "order_id", "product_id", "customer_id", "campaign_id", "order_date", "status",
+        F.coalesce(is_completed(rules), F.lit(False)).alias("completed"), "payment_method", "product_name",
+        "category_clean", "country", "acquisition_channel", "campaign_channel", "quantity", "net", "margin")

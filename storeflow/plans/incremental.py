@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,8 @@ CONTROL_LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
 ])
 
+STORED_ORDER = "order_id bigint, customer_id bigint, order_date date, status string"
+
 
 class ControlTable:
     """Marks of load processes: a seed table (version 0) plus an append-only log."""
@@ -117,8 +120,17 @@ def incremental_order_load(spark: SparkSession, orders: DataFrame, control: Cont
 
 
 def stored_orders(spark: SparkSession, sink_path: str) -> DataFrame:
-    """All orders stored by the load runs so far."""
-    return spark.read.parquet(sink_path).drop("from_mark")
+    """All orders stored so far, each once; none before the first run.
+
+    A mark that was set back makes the next load store some orders again, in another folder.
+    """
+    try:
+        stored = spark.read.schema(STORED_ORDER).parquet(sink_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], STORED_ORDER)
+    return stored.drop("from_mark").dropDuplicates(["order_id"])
 
 
 __all__ = ["ControlTable", "extract_new_orders", "incremental_order_load", "stored_orders"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.model import DEFAULT_RULES, Rules
-from storeflow.operators import api, reports
+from storeflow.operators import api, reports, sales
 from storeflow.operators.staging import stage_customers, stage_products, stage_reviews
 from storeflow.sources.sinks import export_json
 from storeflow.sources.tables import StoreTables
@@ -35,6 +35,13 @@ def publish_reports(spark: SparkSession, t: StoreTables, out_dir: str,
     return spark.createDataFrame(counts, "report string, n_rows bigint")
 
 
+def build_sales_mart(spark: SparkSession, t: StoreTables, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Write the wide table of all order lines to ``out_dir``, replacing it whole; returns it."""
+    path = f"{out_dir}/sales_mart"
+    sales.sales_mart(t, rules).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 STAGED_VIEWS = {
     "stg_customers": lambda t, rules: stage_customers(t.customers, rules),
     "stg_products": lambda t, rules: stage_products(t.products, rules),
