@@ -478,7 +478,7 @@ def stream_new_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     from storeflow.streaming import orders as so
     sink, ckpt = _stream_dirs(spark, out_dir, "stream_orders")
     so.run_until_caught_up(so.stream_new_orders(so.file_stream(spark, data_dir, model.ORDERS), sink, ckpt))
-    return spark.read.parquet(sink)
+    return so.loaded_orders(spark, sink).drop("epoch", "id_range")
 
 
 def stream_stage_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -23,15 +23,13 @@ from storeflow.sources.tables import StoreTables
 # catalogue tops out at 200,000 products and 2,000 campaigns.
 BROADCAST_MAX_ROWS = 250_000
 
-_size_checks: dict[int, bool] = {}
-
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops reading after max_rows + 1)."""
-    key = df.semanticHash()
-    if key not in _size_checks:
-        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _size_checks[key]
+    """True when ``df`` has at most ``max_rows`` rows (stops reading after max_rows + 1).
+
+    Asked anew each time, as a table may have grown since.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],

@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeflow.model import DEFAULT_RULES, Rules
 from storeflow.operators import sales
+from storeflow.sources.tables import read_or_empty
 
 CONTROL_LOG_SCHEMA = T.StructType([
     T.StructField("process", T.StringType(), False),
@@ -124,12 +124,7 @@ def stored_orders(spark: SparkSession, sink_path: str) -> DataFrame:
 
     A mark that was set back makes the next load store some orders again, in another folder.
     """
-    try:
-        stored = spark.read.schema(STORED_ORDER).parquet(sink_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], STORED_ORDER)
+    stored = read_or_empty(spark, sink_path, STORED_ORDER)
     return stored.drop("from_mark").dropDuplicates(["order_id"])
 
 

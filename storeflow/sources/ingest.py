@@ -9,10 +9,11 @@ rows are written once; the other tables are keyed and unique already.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeflow import model
@@ -20,14 +21,81 @@ from storeflow.functions.dates import parse_date
 from storeflow.sources.tables import table_path
 
 
-def read_csv_text(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """One headed CSV export with every field as text, an empty field as NULL.
+def csv_records(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame | None:
+    """``record``: the text of every record of headed CSV files, header left out.
 
-    Quoted fields may hold commas, line breaks and doubled quotes, and keep outer spaces.
+    A line break inside quotes does not end a record, so whether a line begins one depends on
+    all quotes before it.  Large files are read in blocks by many tasks: quotes are counted per
+    block first, which tells the blocks that begin inside quotes, and then every task cuts its
+    block into records.  Records that reach across blocks are put together from their parts.
+    None if a file has an odd number of quotes, as its records cannot be told this way.
     """
-    names = model.RAW_SCHEMAS[table].fieldNames()
-    return spark.read.csv(os.path.join(source_dir, f"{table}.csv"), header=True, multiLine=True, escape='"',
-                          encoding="UTF-8", schema=", ".join(f"`{n}` string" for n in names))
+    # Both reads must see the same blocks, whatever number of cores the cluster has by then.
+    steady = spark.newSession()
+    steady.conf.set("spark.sql.files.minPartitionNum", "1")
+    steady.conf.set("spark.sql.files.maxPartitionBytes", str(
+        split_bytes or spark.conf.get("spark.sql.files.maxPartitionBytes")))
+    lines = steady.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    inside, odd, last = set(), False, None
+    for file, block, n in sorted(lines.groupBy("file", "block").agg(F.sum(quotes)).collect()):
+        if file != last and odd:
+            return None
+        if odd:
+            inside.add((file, block))
+        odd, last = odd ^ (n % 2 == 1), file
+    if odd:
+        return None
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held, begins, quoted, header = None, [], True, False, False
+        for batch in batches:
+            rows = []
+            for file, block, value in zip(*(c.to_pylist() for c in batch.columns)):
+                if (file, block) != now:
+                    if held:
+                        rows.append((*now, begins, False, "\n".join(held)))
+                    now, held, header = (file, block), [], block == 0
+                    quoted = now in inside
+                    begins = not quoted
+                held.append(value)
+                quoted ^= value.count('"') % 2 == 1
+                if not quoted:
+                    if not header:
+                        rows.append((*now, begins, True, "\n".join(held)))
+                    held, begins, header = [], True, False
+            yield written(rows)
+        if held:
+            yield written([(*now, begins, False, "\n".join(held))])
+
+    def written(rows: list[tuple]) -> pa.RecordBatch:
+        types = {"file": pa.string(), "block": pa.int64(), "begins": pa.bool_(), "ends": pa.bool_(), "record": pa.string()}
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r[i] for r in rows], t) for i, t in enumerate(types.values())], names=list(types))
+
+    parts = lines.mapInArrow(cut, "file string, block bigint, begins boolean, ends boolean, record string")
+    # At most two parts a block are no whole records; each that begins one is followed by the rest.
+    number = F.count_if("begins").over(Window.partitionBy("file").orderBy("block", "begins"))
+    joined = parts.where("NOT (begins AND ends)").withColumn("number", number).groupBy("file", "number").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("block", "record")))["record"], "\n").alias("record"))
+    records = parts.where("begins AND ends").select("record").union(joined.select("record"))
+    return records.select(F.regexp_replace("record", r"\r\z", "").alias("record")).where("record <> ''")
+
+
+def read_csv_text(spark: SparkSession, source_dir: str, table: str, split_bytes: int | None = None) -> DataFrame:
+    """One headed CSV export (a file or a folder of files) with every field as text.
+
+    An empty field is NULL.  Quoted fields may hold commas, line breaks and doubled quotes, and
+    keep outer spaces.  Many tasks share a large file, unless its quotes do not pair up.
+    """
+    path = os.path.join(source_dir, f"{table}.csv")
+    schema = ", ".join(f"`{name}` string" for name in model.RAW_SCHEMAS[table].fieldNames())
+    records = csv_records(spark, path, split_bytes)
+    if records is None:
+        return spark.read.csv(path, header=True, multiLine=True, escape='"', encoding="UTF-8", schema=schema)
+    row = F.from_csv("record", F.lit(schema), {"escape": '"', "multiLine": "true"})
+    return records.select(row.alias("row")).select("row.*")
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:

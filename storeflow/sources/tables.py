@@ -35,6 +35,16 @@ def read_table_if_present(spark: SparkSession, data_dir: str, table: str) -> Dat
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files under ``path``; an empty table when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 @dataclass(frozen=True)
 class StoreTables:
     """The six store tables (plus the ETL control table) as lazy DataFrames."""

@@ -16,6 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from storeflow import model
 from storeflow.functions.dates import parse_date
 from storeflow.operators.staging import stage_reviews
+from storeflow.sources.tables import read_or_empty
+
+ORDERS_PER_RANGE = 1_000_000
+LOADED_ORDER = ("order_id bigint, customer_id bigint, order_date date, status string, "
+                "epoch bigint, id_range bigint")
 
 
 def file_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None,
@@ -39,18 +44,34 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def loaded_orders(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The orders that ``stream_new_orders`` has stored, with the batch and id range of each."""
+    return read_or_empty(spark, sink_path, LOADED_ORDER)
+
+
 def stream_new_orders(orders: DataFrame, sink_path: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Load arriving orders into an order store, each order_id once across restarts.
 
-    Re-sent copies are removed by streaming deduplication on order_id, whose state
-    lives in the checkpoint (partitioned by order_id across the state store).
+    The store itself tells which orders are known, so the stream keeps no state that would grow
+    with every order.  It is laid out by batch and range of order_id.  As ids rise with
+    arrival, a batch meets few ranges, and only their keys are read to find re-sent copies.  A
+    batch repeated after a failure ignores and replaces what it had written.
     """
     typed = orders.select(
-        "order_id", "customer_id", parse_date("order_date").alias("order_date"), "status")
-    once = typed.dropDuplicates(["order_id"])
-    writer = once.writeStream.format("parquet").option("path", sink_path) \
-        .option("checkpointLocation", checkpoint).outputMode("append")
+        "order_id", "customer_id", parse_date("order_date").alias("order_date"), "status",
+        F.floor(F.col("order_id") / ORDERS_PER_RANGE).alias("id_range"))
+
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        ranges = [r.id_range for r in batch.select("id_range").distinct().collect()]
+        known = loaded_orders(batch.sparkSession, sink_path).where(
+            (F.col("epoch") < epoch_id) & F.col("id_range").isin(ranges))
+        fresh = batch.dropDuplicates(["order_id"]).join(known.select("order_id"), "order_id", "left_anti")
+        # Neighbouring ids in one task: few files for each range, however many tasks write.
+        fresh.repartitionByRange("order_id").write.partitionBy("id_range").mode("overwrite").parquet(
+            f"{sink_path}/epoch={epoch_id}")
+
+    writer = typed.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -35,22 +35,38 @@ def run_dir():
     return tempfile.mkdtemp(prefix="stream-test-")
 
 
-def test_new_orders_resume_after_restart(spark, sf001, run_dir):
+def test_new_orders_resume_after_restart(spark, sf001, run_dir, monkeypatch):
+    monkeypatch.setattr(so, "ORDERS_PER_RANGE", 5000)
     landing, sink, ckpt = (os.path.join(run_dir, p) for p in ("in", "sink", "ckpt"))
     os.makedirs(landing)
-    # The file slices arrive in reverse date order, so later drops carry older orders.
-    for part in reversed(range(3)):
-        _drop(landing, sf001, model.ORDERS, part, 3, str(part))
+    want = _rows(sales.unique_orders(load_store_tables(spark, sf001).orders).select(
+        "order_id", "customer_id", "order_date", "status"))
+    # The file slices arrive in reverse date order, so later drops carry older orders.  Then one
+    # slice is sent again, and a last restart finds no new input.
+    for name, part in [("2", 2), ("1", 1), ("0", 0), ("again", 1), (None, None)]:
+        if name:
+            _drop(landing, sf001, model.ORDERS, part, 3, name)
+        query = so.stream_new_orders(so.file_stream(spark, landing, model.ORDERS, "shop_orders*.parquet"), sink, ckpt)
+        so.run_until_caught_up(query)
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+    assert_same_rows(_rows(so.loaded_orders(spark, sink).drop("epoch", "id_range")), want)
+
+
+def test_a_repeated_batch_of_new_orders_replaces_itself(spark, sf001, run_dir):
+    """The progress of the last batch is lost after its orders were stored."""
+    landing, sink, ckpt = (os.path.join(run_dir, p) for p in ("in", "sink", "ckpt"))
+    os.makedirs(landing)
+    for part in range(2):
+        _drop(landing, sf001, model.ORDERS, part, 2, str(part))
         src = so.file_stream(spark, landing, model.ORDERS, "shop_orders*.parquet")
         so.run_until_caught_up(so.stream_new_orders(src, sink, ckpt))
-    # A further restart with no new input adds nothing.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
     src = so.file_stream(spark, landing, model.ORDERS, "shop_orders*.parquet")
     so.run_until_caught_up(so.stream_new_orders(src, sink, ckpt))
-    got = spark.read.parquet(sink)
-    assert got.count() == got.select("order_id").distinct().count()
-    want = sales.unique_orders(load_store_tables(spark, sf001).orders).select(
-        "order_id", "customer_id", "order_date", "status")
-    assert_same_rows(_rows(got), _rows(want))
+    got = so.loaded_orders(spark, sink)
+    assert got.count() == got.select("order_id").distinct().count() == sales.unique_orders(
+        load_store_tables(spark, sf001).orders).count()
 
 
 def test_stage_reviews_stream_equals_batch(spark, sf001, run_dir):
