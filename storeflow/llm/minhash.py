@@ -29,6 +29,8 @@ BANDS, BAND_ROWS = 25, 5
 LIKENESS = 0.8
 # Documents of a group whose shingles one task holds at once.
 GROUP_ROWS = 256
+# Size of the filter that finds the candidates' texts, whatever their number: 16 MB.
+_FILTER_BITS = 1 << 27
 _SHINGLES_AT_ONCE = 2048
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2 ** 64
 
@@ -235,6 +237,28 @@ class _Group:
         self.held.setdefault((doc_id, hashlib.blake2b(found).digest()), (doc_id, part, piece, found))
 
 
+def _texts_of(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """``docs`` reduced to those of ``doc_ids`` and a few others, without moving the rest.
+
+    A bit for each hash of a wanted id is set in a filter of fixed size that every task holds.
+    The more ids there are, the more other documents pass it, so its users still join by id.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS))
+    words = doc_ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(place % 64 AS INT))")).alias("bits")).toArrow()
+    wanted = np.zeros(_FILTER_BITS // 64, dtype=np.int64)
+    wanted[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    bits = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            found = bits.value[at // 64] >> (at % 64) & 1
+            yield batch.select([0, 1]).filter(pa.array(found == 1))
+
+    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(run, "doc_id bigint, text binary")
+
+
 def _links(groups: DataFrame, docs: DataFrame, width: int, least: float) -> DataFrame:
     """(u, v) links that connect whatever is alike within each group.
 
@@ -322,8 +346,9 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float =
     crowded = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
         "first < last").drop("last")
     shared = saved(banded.join(saved(crowded, "minhash_buckets"), "bucket").distinct(), "minhash_shared")
-    links = saved(_links(_stars(shared), docs, width, least).union(copies.select("doc_id", "first")), "minhash_links")
-    more = _links(_unconnected(shared, connected_components(links)), docs, width, least)
+    texts = saved(_texts_of(docs, shared), "minhash_candidates")
+    links = saved(_links(_stars(shared), texts, width, least).union(copies.select("doc_id", "first")), "minhash_links")
+    more = _links(_unconnected(shared, connected_components(links)), texts, width, least)
     roots = connected_components(links.union(more))
     return prints.select("doc_id").distinct().join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("root", "doc_id").alias("component_id"))
