@@ -237,11 +237,17 @@ class _Group:
         self.held.setdefault((doc_id, hashlib.blake2b(found).digest()), (doc_id, part, piece, found))
 
 
-def _texts_of(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """``docs`` reduced to those of ``doc_ids`` and a few others, without moving the rest.
+def _growing(df: DataFrame) -> DataFrame:
+    """``df`` marked as growing with the input: joins sort it and never broadcast it."""
+    return df.hint("merge")
 
-    A bit for each hash of a wanted id is set in a filter of fixed size that every task holds.
-    The more ids there are, the more other documents pass it, so its users still join by id.
+
+def _shingle_sets(docs: DataFrame, doc_ids: DataFrame, width: int) -> DataFrame:
+    """(doc_id, found): the shingles of ``doc_ids`` and a few others, without moving their texts.
+
+    ``found`` holds the sorted upper halves of the hashes, four bytes a shingle.  A bit for each
+    hash of a wanted id is set in a filter of fixed size that every task holds.  The more ids
+    there are, the more other documents pass it, so users of the result still join by id.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS))
     words = doc_ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
@@ -253,14 +259,16 @@ def _texts_of(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.column(2).to_numpy()
-            found = bits.value[at // 64] >> (at % 64) & 1
-            yield batch.select([0, 1]).filter(pa.array(found == 1))
+            some = batch.filter(pa.array(bits.value[at // 64] >> (at % 64) & 1 == 1))
+            found = [np.unique(shingles(t, width) >> np.uint64(32)).astype("<u4").tobytes()
+                     for t in some.column(1).to_pylist()]
+            yield pa.record_batch([some.column(0), pa.array(found, pa.binary())], names=["doc_id", "found"])
 
-    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(run, "doc_id bigint, text binary")
+    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(run, "doc_id bigint, found binary")
 
 
-def _links(groups: DataFrame, docs: DataFrame, width: int, least: float) -> DataFrame:
-    """(u, v) links that connect whatever is alike within each group.
+def _links(groups: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """(u, v) links that connect whatever is alike within each group, by ``sets`` of shingles.
 
     ``groups`` has the group's name in ``bucket``, ``low`` and ``high``, and for each member
     ``doc_id``, ``part`` (equal for documents known to be connected) and ``piece``.
@@ -269,16 +277,16 @@ def _links(groups: DataFrame, docs: DataFrame, width: int, least: float) -> Data
         name, group = None, None
         for batch in batches:
             links = []
-            for *now, doc_id, part, piece, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for *now, doc_id, part, piece, found in zip(*(c.to_pylist() for c in batch.columns)):
                 if now != name:
                     name, group = now, _Group(least)
-                links += group.add(doc_id, part, piece, now[1] != now[2], np.unique(shingles(text, width)))
+                links += group.add(doc_id, part, piece, now[1] != now[2], np.frombuffer(found, dtype="<u4"))
             u, v = zip(*links) if links else ((), ())
             yield pa.record_batch([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["u", "v"])
 
     name = ["bucket", "low", "high"]
-    return (docs.join(saved(groups, "minhash_groups"), "doc_id")
-            .select(*name, "doc_id", "part", "piece", "text")
+    return (sets.join(_growing(saved(groups, "minhash_groups")), "doc_id")
+            .select(*name, "doc_id", "part", "piece", "found")
             .repartition(*name).sortWithinPartitions(*name, "doc_id").mapInArrow(run, "u bigint, v bigint"))
 
 
@@ -341,14 +349,14 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, least: float =
         F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     prints = saved(_bands(docs, width), "minhash")
     firsts = prints.groupBy("same").agg(F.min("doc_id").alias("first"))
-    copies = saved(prints.select("doc_id", "same").join(firsts, "same").where("doc_id > first"), "minhash_copies")
-    banded = prints.join(copies, ["doc_id", "same"], "left_anti").select("doc_id", F.explode("bands").alias("bucket"))
+    copies = saved(prints.select("doc_id", "same").join(_growing(firsts), "same").where("doc_id > first"), "minhash_copies")
+    banded = prints.join(_growing(copies), ["doc_id", "same"], "left_anti").select("doc_id", F.explode("bands").alias("bucket"))
     crowded = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
         "first < last").drop("last")
-    shared = saved(banded.join(saved(crowded, "minhash_buckets"), "bucket").distinct(), "minhash_shared")
-    texts = saved(_texts_of(docs, shared), "minhash_candidates")
-    links = saved(_links(_stars(shared), texts, width, least).union(copies.select("doc_id", "first")), "minhash_links")
-    more = _links(_unconnected(shared, connected_components(links)), texts, width, least)
+    shared = saved(banded.join(_growing(saved(crowded, "minhash_buckets")), "bucket").distinct(), "minhash_shared")
+    sets = saved(_shingle_sets(docs, shared, width), "minhash_candidates")
+    links = saved(_links(_stars(shared), sets, least).union(copies.select("doc_id", "first")), "minhash_links")
+    more = _links(_unconnected(shared, connected_components(links)), sets, least)
     roots = connected_components(links.union(more))
     return prints.select("doc_id").distinct().join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("root", "doc_id").alias("component_id"))
