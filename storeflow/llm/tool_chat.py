@@ -7,7 +7,9 @@ are checked against the tools' schemas.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,26 +17,55 @@ from pyspark.sql import functions as F
 from storeflow.llm.common import saved
 
 # JSON schema types and the SQL types that parsed JSON values have.
+_NUMBER = "(BIGINT|DOUBLE|DECIMAL.*)"
 _TYPES = {
-    "string": "STRING", "integer": "BIGINT", "number": "(BIGINT|DOUBLE|DECIMAL.*)",
-    "boolean": "BOOLEAN", "array": "ARRAY.*", "object": "OBJECT.*",
+    "string": "STRING", "integer": _NUMBER, "number": _NUMBER, "boolean": "BOOLEAN", "null": "VOID",
+    "array": "ARRAY.*", "object": "OBJECT.*",
 }
 
 
+def _fits(value: Column, about: Mapping) -> Column:
+    """Whether a parsed value has one of a schema's types and, if it lists them, one of its values.
+
+    Numbers count by their value: 2.0 is an integer and equals 2.
+    """
+    kind, number = F.schema_of_variant(value), F.try_variant_get(value, "$", "double")
+
+    def has(name: str) -> Column:
+        right = kind.rlike(f"^{_TYPES[name]}$")
+        return right & (number % 1 == 0) if name == "integer" else right
+
+    def equals(wanted: object) -> Column:
+        if isinstance(wanted, (int, float)) and not isinstance(wanted, bool):
+            return has("number") & (number == float(wanted))
+        return F.to_json(value) == json.dumps(wanted, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+
+    types = about.get("type", list(_TYPES))
+    tests = [reduce(Column.__or__, map(has, [types] if isinstance(types, str) else types))]
+    if "enum" in about:
+        tests.append(reduce(Column.__or__, map(equals, about["enum"]), F.lit(False)))
+    return F.coalesce(reduce(Column.__and__, tests), F.lit(False))
+
+
 def _valid(name: Column, arguments: Column, tools: Mapping[str, Mapping]) -> Column:
-    """Whether parsed arguments are an object with the required fields, known fields only, and
-    the types of the tool's schema."""
-    fields = F.coalesce(F.from_json(F.to_json(arguments), "map<string,string>"), F.create_map().cast("map<string,string>"))
+    """Whether parsed arguments are an object that fits the tool's schema.
+
+    Looks at required fields, at type and enum of each property, and at unknown fields where
+    ``additionalProperties`` is false.  Other keywords are not checked.
+    """
+    fields = F.coalesce(F.map_keys(F.from_json(F.to_json(arguments), "map<string,string>")),
+                        F.array().cast("array<string>"))
     checked = F.lit(False)
     for tool, schema in tools.items():
-        wanted = schema.get("properties", {})
+        wanted, required = schema.get("properties", {}), schema.get("required", ())
         tests = F.schema_of_variant(arguments).startswith("OBJECT")
-        tests &= F.size(F.array_except(F.map_keys(fields), F.array(*map(F.lit, wanted)).cast("array<string>"))) == 0
+        for field in required:
+            tests &= F.array_contains(fields, field)
+        if schema.get("additionalProperties") is False:
+            tests &= F.size(F.array_except(fields, F.array(*map(F.lit, wanted)).cast("array<string>"))) == 0
         for field, about in wanted.items():
-            kind = F.schema_of_variant(F.try_variant_get(arguments, f'$["{field}"]', "variant"))
-            here = F.array_contains(F.map_keys(fields), field)
-            tests &= F.coalesce(kind.rlike(f"^{_TYPES[about['type']]}$"), F.lit(False)) | (
-                F.lit(field not in schema.get("required", ())) & ~here)
+            value = F.try_variant_get(arguments, f'$["{field}"]', "variant")
+            tests &= ~F.array_contains(fields, field) | _fits(value, about)
         checked = F.when(name == tool, tests).otherwise(checked)
     return F.coalesce(checked, F.lit(False))
 

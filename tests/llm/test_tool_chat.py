@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from storeflow.llm.tool_chat import format_chats
 
 TOOLS = {"find": {"properties": {"q": {"type": "string"}, "n": {"type": "integer"}}, "required": ["q"]}}
@@ -56,5 +58,26 @@ def test_missing_and_repeated_identifiers_lose_no_rows(spark):
         ("two", "orphan")]
 
 
+@pytest.mark.parametrize("about, fits, fails", [
+    ({"type": "integer"}, ["2", "2.0", "-3e2"], ["2.5", '"2"', "null", "true"]),
+    ({"type": "number"}, ["2", "2.5", "0"], ['"2"', "[]"]),
+    ({"type": ["integer", "null"]}, ["null", "7"], ['"x"', "0.1"]),
+    ({"enum": ["a", 2, None, [1]]}, ['"a"', "2", "2.0", "null", "[1]"], ['"b"', "3", '"2"']),
+    ({"type": "string", "enum": ["é"]}, ['"é"'], ['"e"', "1"]),
+    ({}, ["1", '"x"', "null", "{}", "[]", "false"], []),
+    ({"type": ["object", "array", "boolean"]}, ["{}", '[{"a":1}]', "true"], ["1"]),
+])
+def test_arguments_are_checked_against_schemas(spark, about, fits, fails):
+    tools = {"strict": {"properties": {"v": about}, "required": ["v"], "additionalProperties": False},
+             "open": {"properties": {"v": about}}}
+    calls = [("strict", f'{{"v":{v}}}', v in fits) for v in fits + fails]
+    calls += [("strict", "{}", False), ("open", "{}", True), ("open", '{"w":1}', True), ("open", "[]", False),
+              ("strict", f'{{"v":{fits[0]},"w":1}}', False), ("unknown", "{}", False)]
+    rows = [(1, i, "assistant", None, [(str(i), name, text)], None) for i, (name, text, _) in enumerate(calls)]
+    found = {int(r.id): r.status for r in format_chats(spark.createDataFrame(rows, SCHEMA), tools).where(
+        "step = 1").collect()}
+    assert [found[i] == "unanswered" for i in range(len(calls))] == [ok for *_, ok in calls]
+
+
 def test_no_messages(spark):
     assert format_chats(spark.createDataFrame([], SCHEMA), TOOLS).collect() == []
