@@ -56,7 +56,13 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def sample_of(df: DataFrame, rows: int, seed: int = 7) -> DataFrame:
-    """About ``rows`` rows of ``df``, or all of them if it has fewer."""
+def sample_of(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` distinct rows of ``df``, or all of them if it has fewer.
+
+    A row is chosen by its hash, so the sample is the same however the table is cut into
+    files.  Repeated rows count once, which keeps the sample small where one row fills a table.
+    """
     n = df.count()
-    return df if n <= rows else df.sample(rows / n, seed)
+    if n > rows:
+        df = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(1 << 40)) < int(rows / n * (1 << 40)))
+    return df.distinct()

@@ -1,19 +1,19 @@
 """Secrets in texts: fixed formats found by pattern, and random strings found by their letters.
 
 Two character Markov models, one of random strings and one of ordinary identifiers, give
-each candidate string a log-likelihood ratio per letter pair.  Both are trained by counting
-letter pairs in labelled strings.  All of it is SQL expressions over whole texts.
+each string of letters, digits and joining signs a log-likelihood ratio.  Both are trained by
+counting letter pairs in labelled strings.  All of it is SQL expressions over whole texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.llm.common import let, sample_of
+from storeflow.llm.common import let, sample_of, saved
 
 # Each format: what must match, split into a head and the secret itself, and the fewest
 # characters the secret needs.  A match that is too short still uses up its characters.
@@ -23,15 +23,20 @@ FORMATS: tuple[tuple[str, str, str, int], ...] = (
     ("access", "()", "(AKIA[A-Z0-9]{12,})", 16),
     ("hex", "()", "([0-9a-f]{32,})", 32),
 )
-# A candidate for the letter models: a long run of letters and digits with both in it.
+# What the letter models learn from, and the part of it that they judge: numbers alone are no keys.
 RANDOM = "random"
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])([A-Za-z0-9+/_-]{20,})"
+STRING = r"(?<![\p{IsLatin}0-9+/_-])([A-Za-z0-9+/_-]{8,}+)(?!\p{IsLatin})"
+CANDIDATE = r"(?=[0-9+/_-]*[A-Za-z])" + STRING
+# What may stand between the words of a name.
+JOINTS = ("", "_", "-", "/")
 
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 TRAIN_DOCS = 2_000
 # Pairs that the overall share of a letter counts for.
 LEAN = 5.0
-THRESHOLD = 2.0
+# A string must be exp(THRESHOLD) times likelier as a random one.  By each pair of letters a
+# short string therefore has to look more random than a long one.
+THRESHOLD = 14.0
 # Marks around matches inside a copy of the text; texts that hold them get other characters
 # in that copy, which match no pattern either, so places stay right.
 _OPEN, _MID, _OTHER = "\x01", "\x02", "\x03"
@@ -39,8 +44,12 @@ _OPEN, _MID, _OTHER = "\x01", "\x02", "\x03"
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
-def _matches(text: Column, kind: str, rank: int, head: str, secret: str, least: int) -> Column:
-    """The spans of one format in a text, in characters, the end exclusive."""
+def _matches(text: Column, kind: str, rank: int, head: str, secret: str,
+             accepts: Callable[[Column], Column]) -> Column:
+    """The spans of one format in a text, in characters, the end exclusive.
+
+    ``accepts`` gets what matched ``secret`` and says whether it counts.
+    """
     marked = F.regexp_replace(F.translate(text, _OPEN + _MID, _OTHER * 2), head + secret,
                               f"{_OPEN}$1{_MID}$2{_OPEN}")
     # Between marks stand, in turn, plain text and a match written as head, mark, secret.
@@ -52,7 +61,7 @@ def _matches(text: Column, kind: str, rank: int, head: str, secret: str, least:
         length = F.length(piece) - F.size(parts) + 1
         span = F.struct(state["at"].alias("start"), F.lit(rank).alias("rank"),
                         (state["at"] + length).alias("end"), F.lit(kind).alias("kind"))
-        found = (F.size(parts) == 2) & (F.length(F.get(parts, F.lit(1))) >= least)
+        found = (F.size(parts) == 2) & accepts(F.get(parts, F.lit(1)))
         return F.struct((state["at"] + length).alias("at"), F.when(
             found, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
@@ -64,7 +73,8 @@ def _matches(text: Column, kind: str, rank: int, head: str, secret: str, least:
 def format_spans(text: Column) -> Column:
     """Spans of all fixed formats by start, then in the order of ``FORMATS``."""
     return F.sort_array(F.concat(*[
-        _matches(text, kind, rank, *rest) for rank, (kind, *rest) in enumerate(FORMATS)]))
+        _matches(text, kind, rank, head, secret, lambda found, least=least: F.length(found) >= least)
+        for rank, (kind, head, secret, least) in enumerate(FORMATS)]))
 
 
 def train_letter_models(samples: DataFrame) -> list[float]:
@@ -72,7 +82,8 @@ def train_letter_models(samples: DataFrame) -> list[float]:
 
     Entry ``a * len(LETTERS) + b`` is the logarithm of how much likelier letter b follows
     letter a in a secret than in an identifier.  Where letter a is rare, the chance leans on
-    how common letter b is.  Without rows every ratio is zero.
+    how common letter b is.  A letter that repeats is no sign of a secret, as separator lines
+    are full of them.  Without rows every ratio is zero.
     """
     size = len(LETTERS)
     pairs = samples.where("value IS NOT NULL AND is_secret IS NOT NULL").select(
@@ -89,48 +100,70 @@ def train_letter_models(samples: DataFrame) -> list[float]:
         common = (table.sum(axis=0) + 1) / (table.sum() + size)
         return (table + LEAN * common) / (table.sum(axis=1, keepdims=True) + LEAN)
 
-    return np.log(chances(counts[True]) / chances(counts[False])).ravel().tolist()
+    ratios = np.log(chances(counts[True]) / chances(counts[False]))
+    np.fill_diagonal(ratios, np.minimum(ratios.diagonal(), 0))
+    return ratios.round(3).ravel().tolist()
 
 
 def likeness(value: Column, model: Sequence[float]) -> Column:
-    """Mean log-likelihood ratio of a string's letter pairs; above zero it looks random."""
+    """Log-likelihood ratio of a string, summed over its letter pairs; high if it looks random."""
     table = F.split(F.lit(",".join(map(repr, model))), ",").cast("array<double>")  # folded to a constant
-    last = F.length(value) - 1
 
-    def ratio(i: Column) -> Column:
-        first, second = (F.instr(F.lit(LETTERS), F.substring(value, i + k, F.lit(1))) for k in (0, 1))
+    def ratio(v: Column, i: Column) -> Column:
+        first, second = (F.instr(F.lit(LETTERS), F.substring(v, i + k, F.lit(1))) for k in (0, 1))
         return F.get(table, (first - 1) * len(LETTERS) + second - 1)
 
-    total = F.aggregate(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), F.lit(0.0),
-                        lambda a, i: a + F.coalesce(ratio(i), F.lit(0.0)))
-    return total / F.greatest(last, F.lit(1))
+    return let(value, lambda v: F.aggregate(
+        F.sequence(F.lit(1), F.greatest(F.length(v) - 1, F.lit(1))), F.lit(0.0),
+        lambda a, i: a + F.coalesce(ratio(v, i), F.lit(0.0))))
 
 
 def random_spans(text: Column, model: Sequence[float], threshold: float = THRESHOLD) -> Column:
-    """Spans of candidate strings that the letter models take for random."""
-    found = _matches(text, RANDOM, len(FORMATS), "()", CANDIDATE, 1)
-    return F.filter(found, lambda s: likeness(
-        F.substring(text, s["start"] + 1, s["end"] - s["start"]), model) > threshold)
+    """Spans of strings that the letter models take for random."""
+    return _matches(text, RANDOM, len(FORMATS), "()", CANDIDATE, lambda found: likeness(found, model) > threshold)
 
 
 def labelled_samples(docs: DataFrame, sample_docs: int = TRAIN_DOCS) -> DataFrame:
     """(value, is_secret) rows from about ``sample_docs`` documents.
 
-    Values in a fixed format are the secrets; words of eight or more plain letters, digits
-    and joining signs in the same documents are the ordinary identifiers.
+    Secrets are the values in a fixed format and, as examples of random strings, the digest of
+    each text in base 64.  All other long strings are ordinary: as they stand, in capitals, and
+    joined to the next one like the words of a name.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    text, spaced = F.coalesce(F.col("text"), F.lit("")), F.coalesce(F.col("text"), F.lit(""))
+    for _, head, secret, _ in FORMATS:
+        spaced = F.regexp_replace(spaced, head + secret, " ")
+
+    def labelled(values: Column, is_secret: bool) -> Column:
+        return F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(is_secret).alias("is_secret")))
+
+    known = [F.filter(F.regexp_extract_all(text, F.lit(head + secret), F.lit(2)),
+                      lambda v, least=least: F.length(v) >= least) for _, head, secret, least in FORMATS]
+    digest = F.regexp_replace(F.base64(F.unhex(F.sha2(text, 256))), "=", "")
+    ordinary = F.regexp_extract_all(spaced, F.lit(STRING), F.lit(1))
+
+    def named(values: Column, i: Column, joint: str) -> Column:
+        following = F.coalesce(F.get(values, i + 1), F.lit(""))
+        return F.concat(F.get(values, i), F.lit(joint), following if joint else F.initcap(following))
 
-    def found(pattern: str, group: int, is_secret: bool) -> Column:
-        return F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda v: F.struct(
-            v.alias("value"), F.lit(is_secret).alias("is_secret")))
+    def names(values: Column) -> Column:
+        return F.transform(values, lambda _, i: F.get(
+            F.array(*[named(values, i, joint) for joint in JOINTS]), F.pmod(i, F.lit(len(JOINTS)))))
 
-    assign, access, number = FORMATS
-    return sample_of(docs.select("text"), sample_docs).select(F.inline(F.concat(
-        found(assign[1] + r"([A-Za-z0-9+/_.=-]{8,})", 2, True),
-        found(access[2], 1, True),
-        found(number[2], 1, True),
-        found(r"(?<![\w+/=-])([A-Za-z][A-Za-z_-]{7,})(?![\w+/=-])", 1, False))))
+    return sample_of(docs.select("doc_id", "text"), sample_docs).select(F.inline(F.concat(
+        labelled(F.concat(*known, F.array(digest)), True), let(ordinary, lambda values: labelled(
+            F.concat(values, F.transform(values, F.upper), names(values)), False)))))
+
+
+def learn_letter_models(docs: DataFrame) -> list[float]:
+    """Letter models from the documents' own strings.
+
+    Unknown secrets start out among the ordinary strings; those that the first models find are
+    left out of the second.
+    """
+    samples = saved(labelled_samples(docs), "labelled_strings")
+    first = train_letter_models(samples)
+    return train_letter_models(samples.where(F.col("is_secret") | (likeness(F.col("value"), first) <= THRESHOLD)))
 
 
 def _overlaps(span: Column, spans: Column) -> Column:
@@ -150,13 +183,13 @@ def find_secrets(docs: DataFrame, model: Sequence[float] | None = None) -> DataF
     or empty text has no spans, repeated rows are scanned alike, other columns are not looked
     at, and an empty table gives an empty one.
     """
-    model = model or train_letter_models(labelled_samples(docs))
+    model = model or learn_letter_models(docs)
     return docs.select("doc_id", all_spans(F.coalesce("text", F.lit("")), model).alias("spans"))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]", model: Sequence[float] | None = None) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; a NULL text stays NULL."""
-    model = model or train_letter_models(labelled_samples(docs))
+    model = model or learn_letter_models(docs)
     text = F.col("text")
 
     def cut(state: Column, span: Column) -> Column:
