@@ -2,9 +2,10 @@
 
 Documents stay in the order of their table.  Where one sequence ends and the next begins is
 chosen by dynamic programming over document and sentence ends: a plan's cost is its padding
-plus a penalty for each document it cuts; a cut inside a sentence is possible at a higher
-price, which long sentences need.  The best start for each end is the least of a sliding
-window, which a monotone queue yields in constant time.
+plus a penalty for each document it cuts.  Only sentences longer than a sequence are cut inside.
+The best start for each end is the least of a sliding window, which a monotone queue yields in
+constant time.  A sequence of half, a quarter or an eighth of the length needs no padding
+either, as such shapes suit the hardware; that lets more sequences end where sentences do.
 """
 
 from __future__ import annotations
@@ -22,29 +23,37 @@ from pyspark.sql import functions as F
 from storeflow.llm.tokens import TextEncoder, encoder
 
 LENGTH = 1024
-# Penalties in tokens of padding: for a cut at a sentence end, and inside a sentence.
-SENTENCE_CUT, INNER_CUT = 2, 12
+# Penalties in tokens of padding: for a cut at a sentence end, inside a sentence, and for a
+# short sequence without padding.
+SENTENCE_CUT, INNER_CUT, SHORT = 2, 12, 4
 # Tokens planned together; each such run ends with one shorter sequence at most.
 RUN_TOKENS = 1 << 20
-# A cut inside a sentence can fall on every so many tokens of a run.
+# A cut inside a long sentence can fall on every so many of its tokens.
 _INNER_STEP = 16
 
 
-def best_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> np.ndarray:
+def best_cuts(places: np.ndarray, penalties: np.ndarray, length: int, exact: tuple[int, ...] = ()) -> np.ndarray:
     """The cheapest sequence ends among ``places``, the last one included.
 
-    ``places`` rises from above 0, with gaps of at most ``length``.  A plan costs
-    ``length`` minus its size for each sequence, and the penalty of each cut.
+    ``places`` rises from above 0, with gaps of at most ``length``.  A plan costs ``length``
+    minus its size for each sequence, or ``SHORT`` if the size is one of ``exact``, and the
+    penalty of each cut.
     """
     at, fee = places.tolist(), penalties.tolist()
     window = deque([(0, 0, -1)])  # (cost so far plus place, place, index), cost rising
+    known = {0: (0, -1)}  # by place
     before = []
     for k, place in enumerate(at):
         while place - window[0][1] > length:
             window.popleft()
         least, _, index = window[0]
+        least += length  # the place itself cancels out
+        for size in exact:
+            if (start := known.get(place - size)) and start[0] + size + SHORT < least:
+                least, index = start[0] + size + SHORT, start[1]
         before.append(index)
-        cost = least + length + fee[k]  # the place itself cancels out
+        cost = least + fee[k]
+        known[place] = cost, k
         while window and window[-1][0] >= cost:
             window.pop()
         window.append((cost, place, k))
@@ -55,21 +64,30 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> np.ndar
     return np.array(ends[::-1], dtype=np.int64)
 
 
-def sentence_ends(text_encoder: TextEncoder) -> tuple[np.ndarray, np.ndarray]:
-    """By token id: whether a sentence may end after it, and whether one may begin with it."""
-    closes = np.array([bool(re.search(r"[.!?][\"')]*$", t)) for t in text_encoder.vocabulary])
-    opens = np.array([t[:1] in ("Ġ", "Ċ") for t in text_encoder.vocabulary])  # space, line break
-    return closes, opens
+def sentence_ends(text_encoder: TextEncoder) -> tuple[np.ndarray, ...]:
+    """By token id: whether a sentence ends after it if white space follows, whether it begins
+    with white space, whether one ends after it in any case, and whether one ends before it."""
+    texts = text_encoder.token_texts()
 
+    def having(pattern: str) -> np.ndarray:
+        return np.array([bool(re.search(pattern, t)) for t in texts])
 
-def plan(ids: np.ndarray, doc_ends: np.ndarray, closes: np.ndarray, opens: np.ndarray, length: int) -> np.ndarray:
+    return having(r"[.!?…؟।][\"'”’»)]*$"), having(r"^\s"), having(r"[\n。！？]$"), having(r"^\n")
+
+
+def plan(ids: np.ndarray, doc_ends: np.ndarray, marks: tuple[np.ndarray, ...], length: int) -> np.ndarray:
     """Sequence ends for a run of documents."""
+    closes, opens, after, before = marks
     fees = np.full(len(ids) + 1, -1, dtype=np.int64)
-    fees[np.arange(_INNER_STEP, len(ids), _INNER_STEP)] = INNER_CUT
-    fees[1:-1][closes[ids[:-1]] & opens[ids[1:]]] = SENTENCE_CUT
+    left, right = ids[:-1], ids[1:]
+    fees[1:-1][(closes[left] & opens[right]) | after[left] | before[right]] = SENTENCE_CUT
     fees[doc_ends] = 0
+    ends = np.flatnonzero(fees >= 0)
+    starts = np.concatenate([[0], ends[:-1]])
+    for start, end in zip(starts[ends - starts > length], ends[ends - starts > length]):
+        fees[start + _INNER_STEP:end:_INNER_STEP] = INNER_CUT
     places = np.flatnonzero(fees >= 0)
-    return best_cuts(places, fees[places], length)
+    return best_cuts(places, fees[places], length, tuple(length // k for k in (2, 4, 8) if length % 8 == 0))
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = LENGTH) -> DataFrame:
@@ -86,7 +104,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = LENGTH) ->
         data = b"".join(texts)
         ids = np.frombuffer(data, dtype="<u4")
         doc_ends = np.cumsum([len(t) // 4 for t in texts])
-        ends = plan(ids, doc_ends, *tables, length)
+        ends = plan(ids, doc_ends, tables, length)
         stops = np.union1d(doc_ends, ends)
         starts = np.concatenate([[0], stops[:-1]])
         doc, sequence = (np.searchsorted(e, starts, side="right") for e in (doc_ends, ends))

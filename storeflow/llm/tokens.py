@@ -41,6 +41,10 @@ class TextEncoder:
         self._bytes = np.array([len(t) for t in self.vocabulary])  # one character stands for a byte
         self._known: dict[str, bytes] = {}  # by word, or by line break and word
 
+    def token_texts(self) -> list[str]:
+        """The text of each token id; bytes that are no whole character become a question mark sign."""
+        return self._tokenizer.decode_batch([[i] for i in range(len(self.vocabulary))], skip_special_tokens=False)
+
     def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
