@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.llm.common import SPACES, let, words_of
+from storeflow.llm.common import SPACES, let, sample_of, words_of
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 3
@@ -100,25 +100,19 @@ RULES = (
 )
 
 
-def with_measures(docs: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """``docs`` with the named measures; they replace columns of the same name."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    worded = docs.withColumn("_words", words_of(F.col("text")))
-    return worded.withColumns({n: MEASURES[n](text, F.col("_words")) for n in names}).drop("_words")
-
-
 def _rejects(rule: Rule, text: Column, words: Column) -> Column:
     """A rule with its measures computed on the spot, so only documents that reach it pay."""
     return rule.rejects(lambda name: MEASURES[name](text, words))
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...], sample_docs: int = SAMPLE_DOCS) -> list[Rule]:
-    """``rules`` by documents rejected per second, timed on at most ``sample_docs`` documents.
+    """``rules`` by documents rejected per second, timed on about ``sample_docs`` documents.
 
-    The sample only decides the order, never a verdict.
+    The sample only decides the order, never a verdict.  Each task picks its own part of it,
+    so next to nothing moves between tasks.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    sample = docs.select(text.alias("text"), words_of(text).alias("words")).limit(sample_docs).persist()
+    sample = sample_of(docs.select(text.alias("text")), sample_docs).withColumn("words", words_of(text)).persist()
     try:
         sample.count()
         rate = {}
@@ -146,16 +140,26 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     columns other than ``doc_id`` and ``text`` are not looked at, and an empty table gives an
     empty one.
     """
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines")
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    text, words = F.coalesce(F.col("text"), F.lit("")), F.col("_words")
     ordered = order_rules(docs, rules)
-    measured = with_measures(docs.select("doc_id", "text"), names)
+    measured = docs.select("doc_id", "text", words_of(F.col("text")).alias("_words")).withColumns(
+        {name: MEASURES[name](text, words) for name in names})
+
+    def measure(name: str) -> Column:  # what only a rule needs is computed where the cascade gets to it
+        return F.col(name) if name in names else MEASURES[name](text, words)
+
     return measured.withColumn("base_failed", BASE.rejects(F.col)).select(
         "doc_id", *names, "base_failed",
-        _cascade([F.col("base_failed"), *[rule.rejects(F.col) for rule in ordered]]).alias("kept"))
+        _cascade([F.col("base_failed"), *[rule.rejects(measure) for rule in ordered]]).alias("kept"))
 
 
 def apply_quality_rules(docs: DataFrame, rules: tuple[Rule, ...] = (SHORT, *RULES)) -> DataFrame:
-    """The documents that no rule rejects, with all their columns."""
+    """The documents that no rule rejects, with all their columns.
+
+    A NULL or empty text is too short and goes, repeated rows stay or go together, and an
+    empty table gives an empty one.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     ordered = order_rules(docs, rules)
     return docs.where(let(words_of(text), lambda words: _cascade(
