@@ -1,12 +1,14 @@
 """A byte-level language model by prediction by partial matching.
 
-Every word is spelled byte by byte.  The model is a trie of byte contexts: the chance of the
-next byte comes from the longest context in which it was seen, and each step to a shorter
+Texts are spelled byte by byte, across words.  The model is a trie of byte contexts: the chance
+of the next byte comes from the longest context in which it was seen, and each step to a shorter
 context costs an escape.  Escapes are estimated from how many bytes were seen once and twice,
 and bytes that the longer context would have predicted are excluded from the shorter one.
 
-Texts are cut into blocks.  A block keeps each distinct word once, so the corpus is spelled
-and scored by distinct words, and scores return to the documents block by block.
+Every byte of the training texts counts, and the model is never in one place.  Texts are cut into
+blocks, and a block names each of its windows (a byte with its whole context) once.  Spark adds
+up the windows of all blocks, finds the chance of each in groups that share their last context
+bytes, and returns it to the blocks that hold the window.
 """
 
 from __future__ import annotations
@@ -23,16 +25,32 @@ from pyspark.sql import functions as F
 from storeflow.llm.common import saved
 
 ORDER = 5
-# Memory bound of the model: rarer entries of the longest context are left out beyond this.
-MAX_ENTRIES = 4_000_000
+# Contexts up to this length go to every task: there are at most 256 ** 3 bytes after them.
+SHARED = 2
 BLOCK_BYTES = 16_000_000
+SLICE_BYTES = 1_000_000
+# Windows scored together on average.  Those with equal last three context bytes must be, and
+# there are at most 256 ** 3 of them.
+GROUP_WINDOWS = 500_000
 _END = b"\x00"
 
+# For one context length, sorted: bytes with their contexts, the chance of each, the contexts,
+# and the factor for a step to a shorter context.
+Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-def _windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each word with the ``ORDER`` bytes before it, packed into one number, and
-    where each word begins.  A space closes a word, the empty word is the end of a text."""
-    spelled = [b" " * ORDER + (w + b" " if w else _END) for w in words]
+_BLOCKS = pa.schema([
+    ("block", pa.int64()), ("row", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
+    ("text", pa.binary()), ("place", pa.int32()), ("word", pa.binary()), ("window", pa.int64()), ("n", pa.int64())])
+
+
+def _mask(order: int) -> int:
+    return (1 << 8 * (order + 1)) - 1
+
+
+def windows_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of each text with the ``ORDER`` bytes before it, packed into one number, and
+    where each text begins.  Words are spelled with one space after each, then comes an end."""
+    spelled = [b" " * ORDER + b" ".join([*text.split(), _END]) for text in texts]
     data = np.frombuffer(b"".join(spelled), dtype=np.uint8).astype(np.int64)
     packed = np.zeros(len(data) - ORDER, dtype=np.int64)
     for i in range(ORDER + 1):
@@ -42,127 +60,149 @@ def _windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     wanted = np.ones(len(data), dtype=bool)
     for i in range(ORDER):
         wanted[first + i] = False
-    return packed[wanted[ORDER:]], np.cumsum(sizes - ORDER) - (sizes - ORDER)
-
-
-class ByteModel:
-    """Chances of the next byte, built from (window, count) entries."""
-
-    def __init__(self, windows: np.ndarray, counts: np.ndarray):
-        order = np.argsort(windows)
-        entries, counts = windows[order], counts[order].astype(float)
-        levels = [(entries, counts)]
-        for k in range(ORDER - 1, -1, -1):  # shorter contexts count distinct longer ones
-            levels.append(np.unique(levels[-1][0] & ((1 << 8 * (k + 1)) - 1), return_counts=True))
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        lower, lower_chance = None, None
-        for keys, n in reversed(levels):
-            contexts, start = np.unique(keys >> 8, return_index=True)
-            if not len(keys):
-                break
-            once, twice = (n == 1).sum(), (n == 2).sum()
-            discount = min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
-            total, seen = np.add.reduceat(n, start), np.diff(np.append(start, len(keys)))
-            if lower is None:
-                below = np.full(len(keys), 1 / 256)
-            else:
-                below = lower_chance[np.searchsorted(lower, keys & self._mask(len(self.levels) - 1))]
-            of = np.repeat(np.arange(len(contexts)), seen)
-            chance = (n - discount) / total[of]
-            excluded = np.add.reduceat(below, start)
-            escape = discount * seen / total / np.maximum(1 - excluded, 1e-6)
-            self.levels.append((keys, np.log10(chance).astype(np.float32), contexts,
-                                np.log10(escape).astype(np.float32)))
-            # What this level gives a byte seen here; the next level excludes with it.
-            lower, lower_chance = keys, chance
-
-    @staticmethod
-    def _mask(level: int) -> int:
-        return (1 << 8 * (level + 1)) - 1
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """The log10 chance of each word."""
-        if not words:
-            return np.zeros(0)
-        windows, first = _windows(words)
-        total, left = np.zeros(len(windows)), np.arange(len(windows))
-        for level in range(len(self.levels) - 1, -1, -1):
-            keys, chance, contexts, escape = self.levels[level]
-            now = windows[left] & self._mask(level)
-            at = np.minimum(np.searchsorted(keys, now), len(keys) - 1)
-            hit = keys[at] == now
-            total[left[hit]] += chance[at[hit]]
-            left, now = left[~hit], now[~hit] >> 8
-            at = np.minimum(np.searchsorted(contexts, now), len(contexts) - 1)
-            known = contexts[at] == now
-            total[left[known]] += escape[at[known]]
-        total[left] -= np.log10(256)
-        return np.add.reduceat(total, first)
+    return packed[wanted[ORDER:]], first - ORDER * np.arange(len(first))
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
-    """Documents as word numbers, and the distinct words of each block with training counts."""
-
-    def close(block: int, doc_rows: list, number: dict, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        fields = ["block", "doc_id", "held_out", "ids", "place", "word", "n"]
-        ids, held, texts = zip(*doc_rows)
-        k, m = len(ids), len(number)
-        yield pa.record_batch([
-            pa.array(np.full(k, block)), pa.array(ids, pa.int64()), pa.array(held, pa.bool_()),
-            pa.array([t.tobytes() for t in texts], pa.binary()),
-            pa.nulls(k, pa.int32()), pa.nulls(k, pa.binary()), pa.nulls(k, pa.int64())], names=fields)
-        yield pa.record_batch([
-            pa.array(np.full(m, block)), pa.nulls(m, pa.int64()), pa.nulls(m, pa.bool_()), pa.nulls(m, pa.binary()),
-            pa.array(np.arange(m, dtype=np.int32)), pa.array(list(number), pa.binary()), pa.array(counts)],
-            names=fields)
+def _slices(texts: list[bytes]) -> Iterator[slice]:
+    """The texts in runs of about ``SLICE_BYTES``, which bounds the memory for their windows."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= SLICE_BYTES or i == len(texts) - 1:
+            yield slice(start, i + 1)
+            start, size = i + 1, 0
+
+
+def _numbered(texts: list[bytes]) -> tuple[list[np.ndarray], list[bytes]]:
+    """The texts as word numbers, and the distinct words in the order of their numbers."""
+    number: defaultdict[bytes, int] = defaultdict()
+    number.default_factory = number.__len__
+    ids = []
+    for text in texts:
+        words = [*text.split(), b""]
+        ids.append(np.fromiter(map(number.__getitem__, words), dtype=np.int32, count=len(words)))
+    return ids, list(number)
+
+
+def _discount(once: int, twice: int) -> float:
+    return min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 24
-
-        def fresh() -> tuple[list, dict]:
-            number = defaultdict()
-            number.default_factory = number.__len__
-            return [], number
-
-        def counted(rows: list, number: dict) -> np.ndarray:
-            trained = [t for _, held, t in rows if not held]
-            return np.bincount(np.concatenate(trained) if trained else np.zeros(0, dtype=np.int64),
-                               minlength=len(number)).astype(np.int64)
-
-        (rows, number), size = fresh(), 0
-        for batch in batches:
-            for doc_id, text, held in zip(*(c for c in batch.columns)):
-                words = (text.as_py() or b"").lower().split()
-                words.append(b"")
-                rows.append((doc_id.as_py(), held.as_py(), np.fromiter(
-                    map(number.__getitem__, words), dtype="<u4", count=len(words))))
-                size += len(text.as_py() or b"")
-                if size >= BLOCK_BYTES:
-                    yield from close(block, rows, number, counted(rows, number))
-                    block, (rows, number), size = block + 1, fresh(), 0
-        if rows:
-            yield from close(block, rows, number, counted(rows, number))
 
-    return docs.mapInArrow(run, "block bigint, doc_id bigint, held_out boolean, ids binary, "
-                                "place int, word binary, n bigint")
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number is among the sorted keys, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
-def _train(vocabulary: DataFrame) -> ByteModel:
+def add_levels(levels: list[Level], order: int, keys: np.ndarray, counts: np.ndarray,
+               discounts: dict[int, float] | None = None) -> list[Level]:
+    """``levels`` continued up to contexts of ``order`` bytes, from the sorted entries of that order.
+
+    A shorter context counts the distinct longer ones that end in it.  Without ``discounts``,
+    the entries must be all there are, and each length's discount is taken from its counts.
+    """
+    entries = [(keys, counts)]
+    for k in range(order - 1, len(levels) - 1, -1):
+        entries.append(np.unique(entries[-1][0] & _mask(k), return_counts=True))
+    levels = list(levels)
+    for keys, n in reversed(entries):
+        discount = discounts[len(levels)] if discounts else _discount((n == 1).sum(), (n == 2).sum())
+        contexts, start = np.unique(keys >> 8, return_index=True)
+        if not len(keys):
+            levels.append((keys, np.zeros(0), contexts, np.zeros(0)))
+            continue
+        total, seen = np.add.reduceat(n, start), np.diff(np.append(start, len(keys)))
+        below = np.full(len(keys), 1 / 256)
+        if levels:
+            below = levels[-1][1][np.searchsorted(levels[-1][0], keys & _mask(len(levels) - 1))]
+        escape = discount * seen / total / np.maximum(1 - np.add.reduceat(below, start), 1e-6)
+        levels.append((keys, (n - discount) / np.repeat(total, seen), contexts, escape))
+    return levels
+
+
+def log_chances(levels: list[Level], windows: np.ndarray) -> np.ndarray:
+    """The log10 chance of the last byte of each window after the bytes before it."""
+    total, left = np.zeros(len(windows)), np.arange(len(windows))
+    for order in range(len(levels) - 1, -1, -1):
+        keys, chance, contexts, escape = levels[order]
+        now = windows[left] & _mask(order)
+        at, hit = _find(keys, now)
+        total[left[hit]] += np.log10(chance[at[hit]])
+        left, now = left[~hit], now[~hit] >> 8
+        at, known = _find(contexts, now)
+        total[left[known]] += np.log10(escape[at[known]])
+    total[left] -= np.log10(256)
+    return total
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Documents, and the distinct words and windows of each block with their training counts."""
+
+    def batch(block: int, **columns: object) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        columns["block"] = np.full(size, block)
+        return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
+                                for f in _BLOCKS], schema=_BLOCKS)
+
+    def close(block: int, ids: list, held: list, texts: list) -> Iterator[pa.RecordBatch]:
+        yield batch(block, row=np.arange(len(ids)), doc_id=ids, held_out=held, text=texts)
+        numbers, words = _numbered(texts)
+        trained = [x for x, out in zip(numbers, held) if not out]
+        n = np.bincount(np.concatenate(trained) if trained else np.zeros(0, dtype=int), minlength=len(words))
+        yield batch(block, place=np.arange(len(words)), word=words, n=n)
+        found, counts = [], []
+        for part in _slices(texts):
+            windows, first = windows_of(texts[part])
+            weight = np.repeat(~np.array(held[part]), np.diff(np.append(first, len(windows))))
+            distinct, place = np.unique(windows, return_inverse=True)
+            found.append(distinct)
+            counts.append(np.bincount(place, weights=weight))
+        distinct, place = np.unique(np.concatenate(found), return_inverse=True)
+        n = np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)
+        yield batch(block, window=distinct, n=n)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            windows, first = _windows(batch.column(0).to_pylist())
-            sizes = np.diff(np.append(first, len(windows)))
-            found, place = np.unique(windows, return_inverse=True)
-            n = np.bincount(place, weights=np.repeat(batch.column(1).to_numpy(), sizes)).astype(np.int64)
-            yield pa.record_batch([pa.array(found), pa.array(n)], names=["window", "n"])
-
-    entries = saved(vocabulary.where("n > 0").select("word", "n").mapInArrow(run, "window bigint, n bigint")
-                    .groupBy("window").agg(F.sum("n").alias("n")), "byte_contexts")
-    least = 1
-    while entries.where(F.col("n") >= least).count() > MAX_ENTRIES:
-        least *= 2
-    table = entries.where(F.col("n") >= least).toArrow()
-    return ByteModel(table.column("window").to_numpy(), table.column("n").to_numpy())
+        block, size = TaskContext.get().partitionId() << 24, 0
+        ids, held, texts = [], [], []
+        for rows in batches:
+            for doc_id, text, out in zip(*rows.columns):
+                ids.append(doc_id.as_py())
+                held.append(out.as_py())
+                texts.append((text.as_py() or b"").lower())
+                size += len(texts[-1])
+                if size >= BLOCK_BYTES:
+                    yield from close(block, ids, held, texts)
+                    block, size, ids, held, texts = block + 1, 0, [], [], []
+        if ids:
+            yield from close(block, ids, held, texts)
+
+    return docs.mapInArrow(run, "block bigint, row int, doc_id bigint, held_out boolean, text binary, "
+                                "place int, word binary, window bigint, n bigint")
+
+
+def _chances(windows: DataFrame) -> DataFrame:
+    """The log10 chance of every window, from the training counts ``n`` of all windows."""
+    spark = windows.sparkSession
+    entries, discounts = windows.where("n > 0"), {}
+    for order in range(ORDER, SHARED, -1):
+        discounts[order] = _discount(*entries.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+        entries = entries.groupBy(F.col("window").bitwiseAND(F.lit(_mask(order - 1))).alias("window")).agg(
+            F.count("*").alias("n"))
+    table = entries.orderBy("window").toArrow()
+    shared = spark.sparkContext.broadcast(
+        add_levels([], SHARED, table.column("window").to_numpy(), table.column("n").to_numpy()))
+
+    def score(group: pa.Table) -> pa.Table:
+        group = group.sort_by("window")
+        window, n = group.column("window").to_numpy(), group.column("n").to_numpy()
+        levels = add_levels(shared.value, ORDER, window[n > 0], n[n > 0], discounts)
+        return pa.table({"window": window, "chance": log_chances(levels, window).astype(np.float32)})
+
+    groups = windows.count() // GROUP_WINDOWS + 1
+    ending = F.shiftright("window", 8).bitwiseAND(F.lit(_mask(SHARED)))
+    return windows.groupBy(F.pmod(F.xxhash64(ending), F.lit(groups))).applyInArrow(score, "window bigint, chance float")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -176,39 +216,44 @@ def score_documents(docs: DataFrame) -> DataFrame:
     empty text is its end alone, repeated rows are scored alike, and an empty table gives an
     empty one.
     """
-    spark = docs.sparkSession
     blocks = saved(_blocks(docs.select(
         F.col("doc_id").cast("bigint"), F.col("text").cast("binary"),
-        F.coalesce("held_out", F.lit(False)).alias("held_out"))), "word_blocks")
-    words = blocks.where("word IS NOT NULL").select("block", "place", "word", "n")
+        F.coalesce("held_out", F.lit(False)).alias("held_out"))), "text_blocks")
+    words, windows = blocks.where("word IS NOT NULL"), blocks.where("window IS NOT NULL")
     vocabulary = saved(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     known, trained = vocabulary.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
-    model = spark.sparkContext.broadcast(_train(vocabulary))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([*batch.columns, pa.array(model.value.score(batch.column(0).to_pylist()))],
-                                  names=["word", "n", "score"])
-
-    scored = vocabulary.mapInArrow(spell, "word binary, n bigint, score double")
-    placed = words.drop("n").join(scored, "word").select("block", "place", "n", "score")
-
-    def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
-        place = found.column("place").to_numpy()
-        count, chance = np.zeros(len(place)), np.zeros(len(place))
-        count[place], chance[place] = found.column("n").to_numpy(), found.column("score").to_numpy()
+    chances = _chances(saved(windows.groupBy("window").agg(F.sum("n").alias("n")), "byte_contexts"))
+
+    nothing = F.lit(None)
+    found = words.select("block", "place", "word").join(vocabulary, "word").select(
+        "block", "place", "n", nothing.cast("bigint").alias("window"), nothing.cast("float").alias("chance")
+    ).unionByName(windows.select("block", "window").join(chances, "window").select(
+        "block", nothing.cast("int").alias("place"), nothing.cast("bigint").alias("n"), "window", "chance"))
+
+    def add_up(rows: pa.Table, found: pa.Table) -> pa.Table:
+        rows = rows.sort_by("row")
+        texts = rows.column("text").to_pylist()
+        ids, distinct = _numbered(texts)
+        counted = found.filter(found.column("place").is_valid())
+        count = np.zeros(len(distinct))
+        count[counted.column("place").to_numpy()] = counted.column("n").to_numpy()
         base = np.log10((count + 1) / (trained + known + 1))
-        ids = [np.frombuffer(x.as_buffer(), dtype="<u4") for x in texts.column("ids")]
+        spelled = found.filter(found.column("window").is_valid()).sort_by("window")
+        keys, chance = spelled.column("window").to_numpy(), spelled.column("chance").to_numpy().astype(float)
+        scores = []
+        for part in _slices(texts):
+            windows, first = windows_of(texts[part])
+            used, place = np.unique(windows, return_inverse=True)
+            scores.append(np.add.reduceat(chance[np.searchsorted(keys, used)][place], first))
         return pa.table({
-            "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"),
+            "doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"),
             "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
             "n_known": pa.array([int((count[x] > 0).sum()) for x in ids], pa.int64()),
             "train_tokens": pa.array([trained] * len(ids), pa.int64()),
             "base_score": pa.array([float(base[x].sum()) for x in ids], pa.float64()),
-            "score": pa.array([float(chance[x].sum()) for x in ids], pa.float64())})
+            "score": pa.array(np.concatenate(scores), pa.float64())})
 
-    texts = blocks.where("word IS NULL").select(
-        F.col("block").alias("texts"), "doc_id", "held_out", "ids")
-    return texts.groupBy("texts").cogroup(placed.groupBy("block")).applyInArrow(
+    texts = blocks.where("text IS NOT NULL").select(F.col("block").alias("texts"), "row", "doc_id", "held_out", "text")
+    return texts.groupBy("texts").cogroup(found.groupBy("block")).applyInArrow(
         add_up, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                 "base_score double, score double")
