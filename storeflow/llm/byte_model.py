@@ -6,13 +6,14 @@ context costs an escape.  Escapes are estimated from how many bytes were seen on
 and bytes that the longer context would have predicted are excluded from the shorter one.
 
 Every byte of the training texts counts, and the model is never in one place.  Texts are cut into
-blocks, and a block names each of its windows (a byte with its whole context) once.  Spark adds
-up the windows of all blocks, finds the chance of each in groups that share their last context
-bytes, and returns it to the blocks that hold the window.
+blocks, and a block names each of its words and windows (a byte with its whole context) once.
+They are dealt to as many parts as Spark has shuffle partitions, packed into one row for each
+block and part.  A part adds up what all blocks sent it and answers each block in the same order.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -40,7 +41,7 @@ Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 _BLOCKS = pa.schema([
     ("block", pa.int64()), ("row", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
-    ("text", pa.binary()), ("place", pa.int32()), ("word", pa.binary()), ("window", pa.int64()), ("n", pa.int64())])
+    ("text", pa.binary()), ("part", pa.int64()), ("words", pa.binary()), ("windows", pa.binary()), ("n", pa.binary())])
 
 
 def _mask(order: int) -> int:
@@ -73,17 +74,45 @@ def _slices(texts: list[bytes]) -> Iterator[slice]:
             start, size = i + 1, 0
 
 
-def _numbered(texts: list[bytes]) -> tuple[list[np.ndarray], list[bytes]]:
-    """The texts as word numbers, and the distinct words in the order of their numbers."""
+def _numbered(texts: list[list[bytes]]) -> tuple[list[np.ndarray], list[bytes]]:
+    """Lists of words as word numbers, and the distinct words in the order of their numbers."""
     number: defaultdict[bytes, int] = defaultdict()
     number.default_factory = number.__len__
-    ids = []
-    for text in texts:
-        words = [*text.split(), b""]
-        ids.append(np.fromiter(map(number.__getitem__, words), dtype=np.int32, count=len(words)))
+    ids = [np.fromiter(map(number.__getitem__, words), dtype=np.int32, count=len(words)) for words in texts]
     return ids, list(number)
 
 
+def _tokens(texts: list[bytes]) -> list[list[bytes]]:
+    """The words of each text and its end, the empty word."""
+    return [[*text.split(), b""] for text in texts]
+
+
+def _windows_in(texts: list[bytes]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The distinct windows of the texts, sorted, and for each slice of the texts the places of
+    its windows among them and where each text begins."""
+    found = []
+    for part in _slices(texts):
+        windows, first = windows_of(texts[part])
+        distinct, place = np.unique(windows, return_inverse=True)
+        found.append((distinct, place.astype(np.int32), first))
+    distinct = np.unique(np.concatenate([f[0] for f in found]))
+    return distinct, [(np.searchsorted(distinct, own).astype(np.int32)[place], first) for own, place, first in found]
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones, which compresses better."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _unpack(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
+def _word_parts(words: list[bytes], parts: int) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), dtype=np.int64, count=len(words)) % parts
+
+
 def _discount(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
 
@@ -137,31 +166,38 @@ def log_chances(levels: list[Level], windows: np.ndarray) -> np.ndarray:
     return total
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
+def _blocks(docs: DataFrame, parts: int) -> DataFrame:
     """Documents, and the distinct words and windows of each block with their training counts."""
 
-    def batch(block: int, **columns: object) -> pa.RecordBatch:
+    def batch(block: int, **columns: list) -> pa.RecordBatch:
         size = len(next(iter(columns.values())))
-        columns["block"] = np.full(size, block)
+        columns["block"] = [block] * size
         return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
                                 for f in _BLOCKS], schema=_BLOCKS)
 
+    def dealt(part: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
+        order = np.argsort(part, kind="stable")
+        used, start = np.unique(part[order], return_index=True)
+        return used.tolist(), np.split(order, start[1:])
+
     def close(block: int, ids: list, held: list, texts: list) -> Iterator[pa.RecordBatch]:
-        yield batch(block, row=np.arange(len(ids)), doc_id=ids, held_out=held, text=texts)
-        numbers, words = _numbered(texts)
-        trained = [x for x, out in zip(numbers, held) if not out]
-        n = np.bincount(np.concatenate(trained) if trained else np.zeros(0, dtype=int), minlength=len(words))
-        yield batch(block, place=np.arange(len(words)), word=words, n=n)
-        found, counts = [], []
-        for part in _slices(texts):
-            windows, first = windows_of(texts[part])
-            weight = np.repeat(~np.array(held[part]), np.diff(np.append(first, len(windows))))
-            distinct, place = np.unique(windows, return_inverse=True)
-            found.append(distinct)
-            counts.append(np.bincount(place, weights=weight))
-        distinct, place = np.unique(np.concatenate(found), return_inverse=True)
-        n = np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)
-        yield batch(block, window=distinct, n=n)
+        yield batch(block, row=list(range(len(ids))), doc_id=ids, held_out=held, text=texts)
+        numbers, words = _numbered(_tokens(texts))
+        n = np.zeros(len(words), dtype=np.int64)
+        for x, out in zip(numbers, held):
+            if not out:
+                np.add.at(n, x, 1)
+        used, members = dealt(_word_parts(words, parts))
+        yield batch(block, part=used, words=[b" ".join([words[i] for i in m]) for m in members],
+                    n=[_pack(n[m]) for m in members])
+        windows, slices = _windows_in(texts)
+        n, trained = np.zeros(len(windows), dtype=np.int64), ~np.array(held)
+        for place, first in slices:
+            n += np.bincount(place[np.repeat(trained[:len(first)], np.diff(np.append(first, len(place))))],
+                             minlength=len(windows))
+            trained = trained[len(first):]
+        used, members = dealt(windows % parts)
+        yield batch(block, part=used, windows=[_pack(windows[m]) for m in members], n=[_pack(n[m]) for m in members])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = TaskContext.get().partitionId() << 24, 0
@@ -179,7 +215,38 @@ def _blocks(docs: DataFrame) -> DataFrame:
             yield from close(block, ids, held, texts)
 
     return docs.mapInArrow(run, "block bigint, row int, doc_id bigint, held_out boolean, text binary, "
-                                "place int, word binary, window bigint, n bigint")
+                                "part bigint, words binary, windows binary, n binary")
+
+
+def _count_words(group: pa.Table) -> pa.Table:
+    """How often training texts have each word of one part, for every block, with the part's totals
+    in its first row."""
+    ids, distinct = _numbered([words.split(b" ") for words in group.column("words").to_pylist()])
+    total = np.zeros(len(distinct), dtype=np.int64)
+    for x, n in zip(ids, group.column("n").to_pylist()):
+        total[x] += _unpack(n, np.int64)
+    rest = [0] * (len(ids) - 1)
+    return pa.table({"block": group.column("block"), "part": group.column("part"),
+                     "counts": pa.array([_pack(total[x]) for x in ids], pa.binary()),
+                     "known": pa.array([int((total > 0).sum()), *rest], pa.int64()),
+                     "trained": pa.array([int(total.sum()), *rest], pa.int64())})
+
+
+def _count_windows(group: pa.Table) -> pa.Table:
+    """The distinct windows of one part with their training counts."""
+    windows, place = np.unique(np.concatenate([_unpack(w, np.int64) for w in group.column("windows").to_pylist()]),
+                               return_inverse=True)
+    n = np.concatenate([_unpack(n, np.int64) for n in group.column("n").to_pylist()])
+    return pa.table({"window": windows, "n": np.bincount(place, weights=n).astype(np.int64)})
+
+
+def _answer_windows(group: pa.Table, chances: pa.Table) -> pa.Table:
+    """The chance of each window of one part, for every block."""
+    chances = chances.sort_by("window")
+    keys, chance = chances.column("window").to_numpy(), chances.column("chance").to_numpy()
+    return pa.table({"block": group.column("block"), "part": group.column("part"), "chances": pa.array(
+        [_pack(chance[np.searchsorted(keys, _unpack(w, np.int64))]) for w in group.column("windows").to_pylist()],
+        pa.binary())})
 
 
 def _chances(windows: DataFrame) -> DataFrame:
@@ -216,42 +283,44 @@ def score_documents(docs: DataFrame) -> DataFrame:
     empty text is its end alone, repeated rows are scored alike, and an empty table gives an
     empty one.
     """
+    # An odd number, so that every byte of a window has a say in its part.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) | 1
     blocks = saved(_blocks(docs.select(
         F.col("doc_id").cast("bigint"), F.col("text").cast("binary"),
-        F.coalesce("held_out", F.lit(False)).alias("held_out"))), "text_blocks")
-    words, windows = blocks.where("word IS NOT NULL"), blocks.where("window IS NOT NULL")
-    vocabulary = saved(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    known, trained = vocabulary.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
-    chances = _chances(saved(windows.groupBy("window").agg(F.sum("n").alias("n")), "byte_contexts"))
-
-    nothing = F.lit(None)
-    found = words.select("block", "place", "word").join(vocabulary, "word").select(
-        "block", "place", "n", nothing.cast("bigint").alias("window"), nothing.cast("float").alias("chance")
-    ).unionByName(windows.select("block", "window").join(chances, "window").select(
-        "block", nothing.cast("int").alias("place"), nothing.cast("bigint").alias("n"), "window", "chance"))
+        F.coalesce("held_out", F.lit(False)).alias("held_out")), parts), "text_blocks")
+    counts = saved(blocks.where("words IS NOT NULL").select("block", "part", "words", "n").groupBy("part").applyInArrow(
+        _count_words, "block bigint, part bigint, counts binary, known bigint, trained bigint"), "word_counts")
+    known, trained = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("known", "trained"))).first()
+    windows = blocks.where("windows IS NOT NULL").select("block", "part", "windows", "n")
+    chances = _chances(saved(windows.groupBy("part").applyInArrow(
+        _count_windows, "window bigint, n bigint"), "byte_contexts"))
+    answers = windows.drop("n").groupBy("part").cogroup(chances.groupBy(F.pmod("window", F.lit(parts)))).applyInArrow(
+        _answer_windows, "block bigint, part bigint, chances binary")
+    found = counts.select("block", "part", "counts").unionByName(answers, allowMissingColumns=True)
 
     def add_up(rows: pa.Table, found: pa.Table) -> pa.Table:
-        rows = rows.sort_by("row")
+        rows, found = rows.sort_by("row"), found.sort_by("part")
+
+        def answered(column: str, part: np.ndarray, dtype: type) -> np.ndarray:
+            values = np.zeros(len(part))
+            values[np.argsort(part, kind="stable")] = np.concatenate(
+                [_unpack(x, dtype) for x in found.column(column).drop_null().to_pylist()])
+            return values
+
         texts = rows.column("text").to_pylist()
-        ids, distinct = _numbered(texts)
-        counted = found.filter(found.column("place").is_valid())
-        count = np.zeros(len(distinct))
-        count[counted.column("place").to_numpy()] = counted.column("n").to_numpy()
+        ids, words = _numbered(_tokens(texts))
+        count = answered("counts", _word_parts(words, parts), np.int64)
         base = np.log10((count + 1) / (trained + known + 1))
-        spelled = found.filter(found.column("window").is_valid()).sort_by("window")
-        keys, chance = spelled.column("window").to_numpy(), spelled.column("chance").to_numpy().astype(float)
-        scores = []
-        for part in _slices(texts):
-            windows, first = windows_of(texts[part])
-            used, place = np.unique(windows, return_inverse=True)
-            scores.append(np.add.reduceat(chance[np.searchsorted(keys, used)][place], first))
+        windows, slices = _windows_in(texts)
+        chance = answered("chances", windows % parts, np.float32)
         return pa.table({
             "doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"),
             "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
             "n_known": pa.array([int((count[x] > 0).sum()) for x in ids], pa.int64()),
             "train_tokens": pa.array([trained] * len(ids), pa.int64()),
             "base_score": pa.array([float(base[x].sum()) for x in ids], pa.float64()),
-            "score": pa.array(np.concatenate(scores), pa.float64())})
+            "score": pa.array(np.concatenate([np.add.reduceat(chance[place], first) for place, first in slices]),
+                              pa.float64())})
 
     texts = blocks.where("text IS NOT NULL").select(F.col("block").alias("texts"), "row", "doc_id", "held_out", "text")
     return texts.groupBy("texts").cogroup(found.groupBy("block")).applyInArrow(
