@@ -90,3 +90,29 @@ def test_every_reviewer_gets_five_unreviewed_active_products(spark):
     seen = tables.reviews.select("customer_id", "product_id")
     assert recs.join(seen, ["customer_id", "product_id"]).count() == 0
     assert recs.where(F.col("product_name").isNull()).count() == 0
+
+
+def test_ids_beyond_32_bits_get_the_same_recommendations(spark):
+    # Made-up reviews for the test, once with small ids and once with the same ids far above 2**31.
+    reviews = spark.createDataFrame(
+        [(u, p, 1 + (u * p) % 5) for u in range(1, 9) for p in range(10, 22) if (u + p) % 3],
+        "customer_id long, product_id long, rating int")
+    far = 5_000_000_000
+    shifted = reviews.select(F.col("customer_id") + far, F.col("product_id") + far, "rating").toDF(*reviews.columns)
+    items = shifted.select("product_id").distinct()
+    model = recommend.fit_ratings_model(recommend.valid_ratings(shifted), rank=3, max_iter=5)
+    assert {r.id for r in model.userFactors.collect()} == {far + u for u in range(1, 9)}
+    got = recommend.recommend_unreviewed(model, shifted, items).collect()
+    _check(got, _brute_force(model, shifted.toPandas(), {r.product_id for r in items.collect()}, 5), 5)
+
+
+def test_best_items_are_those_of_all_scores():
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(700, 4)), rng.normal(size=(9_000, 4)) * rng.uniform(0, 2, size=(9_000, 1))
+    need = rng.integers(1, 9, size=700)
+    need[5] = 10_000  # more than there are
+    user, item, score = recommend.best_items(users, need, items)
+    scores = users @ items.T
+    assert np.allclose(score, scores[user, item])
+    for u in range(700):
+        assert np.allclose(score[user == u], -np.sort(-scores[u])[:need[u]])
