@@ -107,7 +107,10 @@ def test_monthly_revenue_with_lines_before_orders(spark, sf001, run_dir):
         _drop(landing, sf001, table, part, parts, str(i))
         orders = so.file_stream(spark, landing, model.ORDERS, "shop_orders*.parquet")
         lines = so.file_stream(spark, landing, model.ORDER_ITEMS, "order_items*.parquet")
-        so.run_until_caught_up(sr.stream_monthly_category_revenue(orders, lines, products, sink, ckpt))
+        query = sr.stream_monthly_category_revenue(orders, lines, products, sink, ckpt)
+        so.run_until_caught_up(query)
+        # No streaming state, which would hold every order and line in memory.
+        assert not any(p["stateOperators"] for p in query.recentProgress)
     got = _rows(sr.current_report(spark, sink))
     assert_same_rows(got, _rows(jobs.monthly_category_revenue(spark, sf001)))
 
