@@ -10,6 +10,8 @@ customer or campaign holding a large share of the orders adds rows to no join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +23,34 @@ from storeflow.operators.staging import rating_valid, staged_country
 from storeflow.sources.tables import StoreTables
 
 
+def _completed_lines(t: StoreTables, columns: Sequence[str], rules: Rules) -> DataFrame:
+    if t.order_lines is None:
+        return sales.completed_lines(t.orders, t.order_items, columns, rules)
+    return t.order_lines.where(sales.is_completed(rules)).select("order_id", "product_id", "quantity", "net", *columns)
+
+
+def with_order_lines(t: StoreTables, path: str) -> StoreTables:
+    """``t`` with its order lines matched to their orders once, in files under ``path``, for several reports."""
+    orders = sales.unique_orders(
+        t.orders, columns=("customer_id", "campaign_id", "order_date", "status", "payment_method"))
+    lines = sales.order_lines(orders, t.order_items).drop("order_item_id", "unit_price", "discount_pct")
+    lines.write.option("compression", "zstd").parquet(path)
+    return t.replace(order_lines=lines.sparkSession.read.schema(lines.schema).parquet(path))
+
+
 def monthly_category_revenue(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Completed revenue per 'yyyy-MM' and clean category; months without sales are absent.
 
     A NULL date forms a NULL month.  Lines of unknown orders or products drop.
     """
-    lines = sales.completed_lines(t.orders, t.order_items, ("order_date",), rules)
+    lines = _completed_lines(t, ("order_date",), rules)
     lines = sales.lines_with_products(lines, t.products, ("category_clean",), rules)
     return lines.groupBy(month_of("order_date").alias("month"), "category_clean").agg(
         F.sum("net").alias("revenue"))
 
 
 def _product_sales(t: StoreTables, rules: Rules, columns=("product_name",)) -> DataFrame:
-    lines = sales.completed_lines(t.orders, t.order_items, (), rules)
+    lines = _completed_lines(t, (), rules)
     lines = sales.lines_with_products(lines, t.products, (*columns, "unit_cost"), rules)
     return sales.with_margin(lines)
 
@@ -54,7 +71,7 @@ def product_revenue_margin(t: StoreTables, rules: Rules = DEFAULT_RULES) -> Data
 
 def _customer_order_values(t: StoreTables, rules: Rules) -> DataFrame:
     """Per customer: sum and count of non-NULL completed order values (orders with lines)."""
-    lines = sales.completed_lines(t.orders, t.order_items, ("customer_id",), rules)
+    lines = _completed_lines(t, ("customer_id",), rules)
     per_order = lines.groupBy("order_id", "customer_id").agg(F.sum("net").alias("value"))
     return per_order.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.sum("value").alias("value_sum"), F.count("value").alias("value_n"))
@@ -75,7 +92,7 @@ def aov_by_country(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def _buyer_revenue(t: StoreTables, rules: Rules) -> DataFrame:
-    lines = sales.completed_lines(t.orders, t.order_items, ("customer_id",), rules)
+    lines = _completed_lines(t, ("customer_id",), rules)
     return lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.sum("net").alias("revenue"))
 
@@ -94,7 +111,7 @@ def ltv_by_channel(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def campaign_revenue(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``campaign_id, revenue, orders``: completed net revenue and orders per carried campaign."""
-    lines = sales.completed_lines(t.orders, t.order_items, ("campaign_id",), rules)
+    lines = _completed_lines(t, ("campaign_id",), rules)
     return lines.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
         F.sum("net").alias("revenue"))
 
@@ -144,7 +161,7 @@ def seasonality(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Products are not joined, so lines of unknown products count.  A NULL date is one
     row with NULL in both columns.
     """
-    lines = sales.completed_lines(t.orders, t.order_items, ("order_date",), rules)
+    lines = _completed_lines(t, ("order_date",), rules)
     return lines.groupBy(
         F.date_format("order_date", "MM").alias("month_of_year"),
         weekday_name("order_date", rules).alias("weekday"),
@@ -157,7 +174,7 @@ def product_rating_sales(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFr
     Both sides are aggregated per product before they are joined, so the best seller
     adds one row, not one per line, to the join.
     """
-    lines = sales.completed_lines(t.orders, t.order_items, (), rules)
+    lines = _completed_lines(t, (), rules)
     units = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
     reviews = t.reviews.where(rating_valid(rules=rules)).groupBy("product_id").agg(
         F.count("rating").alias("review_count"), F.avg("rating").alias("avg_rating"))
@@ -177,10 +194,12 @@ def cancellation_rate(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFrame
     All statuses count in the denominator; lines, not orders, are counted.  Groups with
     no cancelled line or a NULL key are left out.
     """
-    orders = sales.unique_orders(
-        t.orders, F.col("payment_method").isNotNull(), ("status", "payment_method"),
-        typed_date=False)
-    lines = sales.order_lines(orders, t.order_items)
+    paid = F.col("payment_method").isNotNull()
+    if t.order_lines is None:
+        orders = sales.unique_orders(t.orders, paid, ("status", "payment_method"), typed_date=False)
+        lines = sales.order_lines(orders, t.order_items)
+    else:
+        lines = t.order_lines.where(paid)
     lines = sales.lines_with_products(lines, t.products, ("category_clean",), rules)
     out = lines.where(F.col("category_clean").isNotNull()).groupBy(
         "payment_method", "category_clean").agg(

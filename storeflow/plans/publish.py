@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storeflow.model import DEFAULT_RULES, Rules
 from storeflow.operators import api, reports, sales
 from storeflow.operators.staging import stage_customers, stage_products, stage_reviews
+from storeflow.session import fresh_output_dir
 from storeflow.sources.sinks import export_json
 from storeflow.sources.tables import StoreTables
 
@@ -21,9 +22,12 @@ def publish_reports(spark: SparkSession, t: StoreTables, out_dir: str,
     Each table is replaced whole on every run (overwrite), so no partial or appended
     output remains.  The reports are independent, so up to ``parallel_reports`` of
     them run as concurrent Spark jobs: while one report is in a small final stage,
-    the others keep the executors busy.  Returns ``report, n_rows`` as read back from
+    the others keep the executors busy.  Lines are matched to their orders once, for all
+    reports.  Returns ``report, n_rows`` as read back from
     the written tables, in report order.
     """
+    t = reports.with_order_lines(t, fresh_output_dir(spark, "order_lines"))
+
     def publish(item):
         name, build = item
         path = f"{out_dir}/{name}"

@@ -143,3 +143,11 @@ def test_json_export_round_trips(spark, sf001):
         assert all(set(p) == set(want.columns) for p in parsed)
         assert_same_rows([tuple(p[c] for c in want.columns) for p in parsed], _rows(want))
         assert os.path.isdir(f"{out}/{name}")
+
+
+def test_published_reports_share_matched_lines(spark, sf0001):
+    t = reports.with_order_lines(load_store_tables(spark, sf0001), tempfile.mkdtemp(prefix="lines-test-") + "/lines")
+    for name in ("monthly_category_revenue", "aov_by_country", "campaign_roi", "rating_vs_sales", "cancellation_rate"):
+        report = reports.REPORTS[name](t)
+        assert not any(model.ORDER_ITEMS in file for file in report.inputFiles())
+        assert_same_rows(_rows(report), _rows(getattr(jobs, name)(spark, sf0001)))
