@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeflow.functions.money import pct
+from storeflow.functions.money import line_margin, pct
 from storeflow.model import DEFAULT_RULES, Rules
 from storeflow.operators import sales
 from storeflow.operators.reports import product_rating_sales
@@ -25,16 +25,28 @@ def _completed_product_lines(t: StoreTables, rules: Rules, order_columns=(),
 
 
 def product_performance(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per product id with completed lines: orders, buyers, units, revenue and margin."""
-    lines = _completed_product_lines(
-        t, rules, ("customer_id",), ("product_name", "category_clean", "unit_cost"))
-    lines = sales.with_margin(lines)
-    return lines.groupBy("product_id", "product_name", "category_clean").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("buyers"),
-        F.sum("quantity").alias("units"),
-        F.sum("net").alias("revenue"),
-        F.sum("margin").alias("margin"))
+    """Per product id with completed lines: orders, buyers, units, revenue and margin.
+
+    Lines are summed per order, then per buyer, then per product, so that distinct orders and
+    buyers are plain counts and no task holds a line more than once.  Names and costs join last.
+    """
+    lines = sales.completed_lines(t.orders, t.order_items, ("customer_id",), rules)
+    sums = {"units": "quantity", "revenue": "net", "costed": "costed"}
+    lines = lines.withColumn("costed", F.when(F.col("net").isNotNull(), F.col("quantity")))
+    per_order = lines.groupBy("product_id", "customer_id", "order_id").agg(
+        *[F.sum(col).alias(name) for name, col in sums.items()])
+    per_buyer = per_order.groupBy("product_id", "customer_id").agg(
+        F.count("*").alias("orders"), *[F.sum(name).alias(name) for name in sums])
+    per_product = per_buyer.groupBy("product_id").agg(
+        F.sum("orders").alias("orders"), F.count("customer_id").alias("buyers"),
+        *[F.sum(name).alias(name) for name in sums])
+    named = sales.join_dimension(
+        per_product, sales.product_dimension(t.products, ("product_name", "category_clean", "unit_cost"), rules),
+        "product_id")
+    return named.groupBy("product_id", "product_name", "category_clean").agg(
+        F.max("orders").alias("orders"), F.max("buyers").alias("buyers"),
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
+        F.sum(line_margin("revenue", "costed")).alias("margin"))
 
 
 def price_deviation_lines(t: StoreTables, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from storeflow import model
+from storeflow.operators import products
 from storeflow.operators.products import market_basket_pairs
 from storeflow.sources.tables import StoreTables
 
@@ -141,3 +143,27 @@ def test_category_pairs_match_brute_force(spark, min_orders):
     want = _category_brute_force(min_orders)
     assert want
     assert_same_rows([tuple(r) for r in got], want)
+
+
+def test_product_performance_counts_orders_and_buyers_once(spark):
+    # Made-up sales for the test: two lines of one product in an order, an order without a known
+    # customer, a line without a price, and a product without any cost.
+    orders = spark.createDataFrame(
+        [(1, 7, "Completado"), (2, 7, "Completado"), (3, None, "Completado"), (4, 8, "Completado"), (5, 8, "Cancelado")],
+        "order_id long, customer_id long, status string").withColumns({
+            "order_date": F.lit("2024-01-01"), "payment_method": F.lit("x"), "campaign_id": F.lit(1)})
+    items = spark.createDataFrame(
+        [(1, 1, 10, 2, 5.0), (2, 1, 10, 1, 5.0), (3, 2, 10, 1, 4.0), (4, 3, 10, 1, None), (5, 4, 10, 3, 5.0),
+         (6, 5, 10, 9, 5.0), (7, 4, 11, 1, 3.0), (8, 3, 12, 1, None)],
+        "order_item_id long, order_id long, product_id long, quantity int, unit_price double").withColumn(
+            "discount_pct", F.lit(0.0))
+    catalogue = spark.createDataFrame(
+        [(10, "a", 1.0, 5.0), (11, "b", None, None), (12, "c", 1.0, 2.0)],
+        "product_id long, product_name string, unit_cost double, unit_price double").withColumns({
+            "category": F.lit("Ropa"), "active": F.lit(1)})
+    tables = StoreTables(None, catalogue, None, orders, items, None)
+    found = products.product_performance(tables)
+    # Distinct counts side by side would copy every line for each of them.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [
+        (10, "a", "ropa", 4, 2, 8, 34.0, 27.0), (11, "b", "ropa", 1, 1, 1, 3.0, None), (12, "c", "ropa", 1, 0, 1, None, None)]
