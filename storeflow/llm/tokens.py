@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Iterator, Sequence
 from itertools import filterfalse
 
@@ -14,6 +15,10 @@ _CACHED_WORDS = 1_000_000
 _TEXTS_AT_ONCE = 200
 # White space other than the space and the line break.
 _RARE_SPACES = tuple(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")
+# Marks that a byte-level tokenizer cuts off the Latin word before them, and the names they then
+# have among words.  No word has such a name: texts with this rare white space are encoded whole.
+_MARKS = {",": "\x1f,", ".": "\x1f."}
+_OTHER_MARK = re.compile("[^0-9A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u017F][,.] ")
 
 
 class TextEncoder:
@@ -39,7 +44,8 @@ class TextEncoder:
         for token, i in self._tokenizer.get_vocab().items():
             self.vocabulary[i] = token
         self._bytes = np.array([len(t) for t in self.vocabulary])  # one character stands for a byte
-        self._known: dict[str, bytes] = {}  # by word, or by line break and word
+        self._marks = dict(zip(_MARKS.values(), self._encode_whole(list(_MARKS))))
+        self._known = self._marks.copy()  # by word, or by line break and word
 
     def token_texts(self) -> list[str]:
         """The text of each token id; bytes that are no whole character become a question mark sign."""
@@ -50,17 +56,22 @@ class TextEncoder:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
     def _words(self, text: str) -> list[str] | None:
-        """The words, with the line break before them but not the space; None to encode whole."""
+        """The words, with the line break before them but not the space, and marks between words;
+        None to encode whole."""
         if not self._by_word or any(c in text for c in self._whole):
             return None
+        if not _OTHER_MARK.search(text):
+            for mark, name in _MARKS.items():
+                text = text.replace(f"{mark} ", f" {name} ")
         words = text.replace("\n", " \n").split(" ")
         return None if "" in words or "\n" in words else words
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words as one text, and cut its ids up again."""
-        spaced = [w if w[0] == "\n" else " " + w for w in words]
-        data = self._encode_whole(["".join(spaced)])[0]
-        ends = np.cumsum([len(w.encode()) for w in spaced])
+        text = "".join([w if w[0] == "\n" else " " + w for w in words])
+        data = self._encode_whole([text])[0]
+        raw = np.frombuffer(text.encode(), dtype=np.uint8)
+        ends = np.append(np.flatnonzero((raw == 32) | (raw == 10))[1:], len(raw))
         cuts = np.searchsorted(np.cumsum(self._bytes[np.frombuffer(data, dtype="<u4")]), ends) + 1
         start = 0
         for word, end in zip(words, (4 * cuts).tolist()):
@@ -73,7 +84,7 @@ class TextEncoder:
             some = texts[first:first + _TEXTS_AT_ONCE]
             split = [self._words(t) for t in some]
             if len(self._known) > _CACHED_WORDS:
-                self._known.clear()
+                self._known = self._marks.copy()
             new: set[str] = set()
             for words in filter(None, split):
                 new.update(filterfalse(self._known.__contains__, words[1:]))
